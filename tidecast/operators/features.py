@@ -182,13 +182,13 @@ def apply_label_codes(df: DataFrame, codes: DataFrame, cols=CODED_COLUMNS,
 
 
 FIT_LABEL_CODES_SQL_TEMPLATE = """
-, v AS (
+WITH v AS (
   SELECT DISTINCT 'family' AS column_name, family AS value FROM h
   UNION SELECT DISTINCT 'city', s.city FROM stores s WHERE s.store_nbr IN (SELECT store_nbr FROM h)
   UNION SELECT DISTINCT 'state', s.state FROM stores s WHERE s.store_nbr IN (SELECT store_nbr FROM h)
   UNION SELECT DISTINCT 'type', s.type FROM stores s WHERE s.store_nbr IN (SELECT store_nbr FROM h))
 SELECT column_name, value,
-       (row_number() OVER (PARTITION BY column_name ORDER BY value COLLATE "C") - 1)::INTEGER AS code
+       (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INTEGER AS code
 FROM v WHERE value IS NOT NULL"""
 
 
