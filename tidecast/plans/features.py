@@ -223,3 +223,8 @@ SELECT r.id, r.date, r.store_nbr, r.family, r.onpromotion, r.city, r.state, r.ty
        win.sales_rolling_mean_14, win.sales_rolling_std_14, win.sales_rolling_mean_30,
        win.sales_rolling_std_30
 FROM r JOIN win ON r.id = win.id AND win.is_horizon"""
+
+# The refreshed feature table's checked columns equal the full build.
+INCREMENTAL_REFRESH_SQL = f"""
+SELECT id, date, store_nbr, family, sales, sales_lag_1, sales_rolling_mean_7
+FROM ({TRAINING_FEATURES_SQL}) t"""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the sales feed and the forecast requests."""
