@@ -252,7 +252,9 @@ def training_features(raw: DataFrame, stores: DataFrame, oil: DataFrame, events:
     """The 40-column training table: one row per current-history row."""
     h = history_with_traffic(raw, traffic)
     if codes is None:
-        codes = fit_label_codes(h, stores)
+        # The current history keeps every key of the feed, so the feed's
+        # distinct labels are the history's; fitting on the feed skips the dedupe.
+        codes = fit_label_codes(raw, stores)
     rows = _row_covariates(h, stores, oil, events)
     rows = rows.select("*", *lag_columns(), *rolling_columns())
     rows = apply_label_codes(rows, codes)
@@ -286,7 +288,7 @@ def horizon_features(horizon: DataFrame, raw: DataFrame, stores: DataFrame, oil:
     """
     h = latest_report(raw.select(*HISTORY_COLUMNS))
     if codes is None:
-        codes = fit_label_codes(h, stores)
+        codes = fit_label_codes(raw, stores)
     counts = load_store_traffic(traffic)
     rows = (horizon.join(counts, ["date", "store_nbr"], "left")
             .withColumn("transactions", F.coalesce(F.col("transactions"), F.lit(0)).cast("long")))

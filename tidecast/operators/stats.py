@@ -8,6 +8,7 @@ many rows there are or how many share one value.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,10 +54,19 @@ def kth_smallest(df: DataFrame, col: str, k: int) -> float | None:
 
 
 def exact_median(df: DataFrame, col: str) -> float | None:
-    """Middle value of ``col``, or the mean of the two middle values."""
-    n = df.filter(F.col(col).isNotNull()).count()
-    if n == 0:
-        return None
-    a = kth_smallest(df, col, (n - 1) // 2)
-    b = a if n % 2 == 1 else kth_smallest(df, col, n // 2)
-    return (a + b) / 2.0
+    """Middle value of ``col``, or the mean of the two middle values.
+
+    The single column is persisted (memory, spilling to disk) for the few
+    selection passes, so the upstream plan runs once.
+    """
+    values = df.select(F.col(col)).filter(F.col(col).isNotNull()).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = values.count()
+        if n == 0:
+            return None
+        a = kth_smallest(values, col, (n - 1) // 2)
+        b = a if n % 2 == 1 else kth_smallest(values, col, n // 2)
+        return (a + b) / 2.0
+    finally:
+        values.unpersist()
