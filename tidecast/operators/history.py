@@ -117,3 +117,42 @@ def sales_quality_report(raw: DataFrame) -> DataFrame:
         "superseded_rows", "current_rows", "late_rows", "negative_rows",
         "null_promotion_rows",
     )
+
+
+LOAD_STORE_TRAFFIC_SQL = """
+SELECT date, store_nbr, max(transactions)::BIGINT AS transactions FROM store_traffic
+WHERE date IS NOT NULL AND store_nbr IS NOT NULL GROUP BY date, store_nbr"""
+
+INGEST_DAILY_SALES_SQL = """
+WITH d AS (SELECT DISTINCT id, date, store_nbr, family, sales, onpromotion, recorded_at
+           FROM daily_sales),
+c AS (SELECT id FROM d WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+SELECT id, date, store_nbr, family, sales, onpromotion, recorded_at FROM d
+WHERE id IS NOT NULL AND date IS NOT NULL AND store_nbr IS NOT NULL AND family IS NOT NULL
+  AND sales IS NOT NULL AND length(trim(family)) > 0
+  AND store_nbr IN (SELECT store_nbr FROM stores WHERE store_nbr IS NOT NULL)
+  AND id NOT IN (SELECT id FROM c)"""
+
+SALES_DATA_QUALITY_REPORT_SQL = """
+WITH d AS (SELECT DISTINCT id, date, store_nbr, family, sales, onpromotion, recorded_at
+           FROM daily_sales),
+r AS (SELECT *, row_number() OVER (PARTITION BY date, store_nbr, family
+                                   ORDER BY recorded_at DESC NULLS LAST, id DESC NULLS LAST) AS pick
+      FROM d)
+SELECT (SELECT count(*) FROM daily_sales)::BIGINT AS raw_rows,
+       (SELECT count(DISTINCT id) FROM daily_sales)::BIGINT AS distinct_ids,
+       ((SELECT count(*) FROM daily_sales) - count(*))::BIGINT AS repeated_rows,
+       count(*) FILTER (WHERE pick > 1)::BIGINT AS superseded_rows,
+       count(*) FILTER (WHERE pick = 1)::BIGINT AS current_rows,
+       count(*) FILTER (WHERE recorded_at >= (date + 2)::TIMESTAMP)::BIGINT AS late_rows,
+       count(*) FILTER (WHERE pick = 1 AND sales < 0)::BIGINT AS negative_rows,
+       count(*) FILTER (WHERE pick = 1 AND onpromotion IS NULL)::BIGINT AS null_promotion_rows
+FROM r"""
+
+
+def write_ingested(raw: DataFrame, stores: DataFrame, accepted_path: str,
+                   quarantine_path: str) -> None:
+    """Write accepted rows and quarantined rows (with their reason), replacing earlier output."""
+    accepted, quarantine = validate_sales(raw, stores)
+    accepted.write.mode("overwrite").parquet(accepted_path)
+    quarantine.write.mode("overwrite").parquet(quarantine_path)

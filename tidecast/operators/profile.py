@@ -384,3 +384,47 @@ SELECT store_nbr, family, min(date) AS first_date, max(date) AS last_date,
        avg(sales)::DOUBLE AS mean_sales, sum(sales)::DOUBLE AS total_sales,
        count(*) > 30 AS has_training_rows
 FROM h GROUP BY store_nbr, family""")
+
+
+def _null_counts_sql() -> str:
+    from tidecast.sources.tables import SCHEMAS
+
+    parts = []
+    for name in ("daily_sales", "forecast_horizon", "stores", "store_traffic", "oil_prices",
+                 "holiday_events"):
+        for f in SCHEMAS[name].fields:
+            missing = f"{f.name} IS NULL"
+            if f.dataType.typeName() == "double":
+                missing += f" OR isnan({f.name})"
+            parts.append(f"SELECT '{name}' AS table_name, '{f.name}' AS column_name, "
+                         f"count(*) FILTER (WHERE {missing})::BIGINT AS n_null, "
+                         f"count(*)::BIGINT AS n_rows FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Missing values per column of the six inputs (NaN counts as missing).
+NULL_COUNTS_SQL = _null_counts_sql()
+
+EDA_KEY_INSIGHTS_SQL = _with_h("""
+, p AS (SELECT date, min(dcoilwtico) AS price FROM oil_prices
+        WHERE dcoilwtico IS NOT NULL AND NOT isnan(dcoilwtico) GROUP BY date),
+d AS (SELECT date, sum(sales) AS total FROM h GROUP BY date),
+j AS (SELECT d.total, p.price FROM d JOIN p USING (date)),
+tf AS (SELECT family, sum(sales) AS s FROM h GROUP BY family ORDER BY s DESC, family LIMIT 1)
+SELECT min(h.date) AS first_date, max(h.date) AS last_date,
+       (max(h.date) - min(h.date))::INTEGER AS span_days,
+       count(DISTINCT h.store_nbr)::BIGINT AS n_stores,
+       (SELECT count(DISTINCT city) FROM stores)::BIGINT AS n_cities,
+       count(DISTINCT h.family)::BIGINT AS n_families, sum(h.sales)::DOUBLE AS total_sales,
+       (SELECT CASE WHEN stddev_samp(total) * stddev_samp(price) > 0
+                    THEN covar_samp(total, price) / (stddev_samp(total) * stddev_samp(price)) END
+        FROM j)::DOUBLE AS oil_correlation,
+       count(*) FILTER (WHERE h.sales < 0)::BIGINT AS negative_rows,
+       (SELECT family FROM tf) AS top_family, (SELECT s FROM tf)::DOUBLE AS top_family_sales
+FROM h""")
+
+SELECT_SERIES_SQL = _with_h("""
+, s AS (SELECT store_nbr FROM h GROUP BY store_nbr ORDER BY sum(sales) DESC, store_nbr LIMIT 1),
+f AS (SELECT family FROM h GROUP BY family ORDER BY sum(sales) DESC, family LIMIT 1)
+SELECT date, store_nbr, family, id, sales, onpromotion FROM h
+WHERE store_nbr = (SELECT store_nbr FROM s) AND family = (SELECT family FROM f)""")
