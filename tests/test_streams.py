@@ -51,3 +51,26 @@ def test_daily_totals_stream_equals_batch(spark):
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
     want = [tuple(r) for r in daily_totals(current_history(raw)).collect()]
     assert_rows_close(got, want)
+
+
+def test_arrival_monitor_stream_equals_batch(spark):
+    source = _split_feed(spark, 3)
+    work = tempfile.mkdtemp(prefix="monitor-")
+    ss.run_monitor(spark, source, f"{work}/log", f"{work}/out", f"{work}/ckpt")
+    got = [tuple(r) for r in ss.latest_monitor(spark, f"{work}/out").collect()]
+    raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
+    want = [tuple(r) for r in ss.late_arrival_monitor(raw).collect()]
+    assert_rows_close(got, want)
+
+
+def test_refresh_twice_changes_nothing(spark):
+    from tidecast.plans import streams
+
+    work = tempfile.mkdtemp(prefix="refresh-")
+    first = [tuple(r) for r in streams.incremental_feature_refresh(
+        spark, data_dir("sf0.001"), work=work).collect()]
+    cutoff = spark.read.parquet(f"{work}/features_cutoff").first()["cutoff"]
+    streams.refresh_features(spark, data_dir("sf0.001"), f"{work}/features", cutoff)
+    again = [tuple(r) for r in spark.read.parquet(f"{work}/features")
+             .select(*streams.REFRESH_COLUMNS).collect()]
+    assert_rows_close(again, first)
