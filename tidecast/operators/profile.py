@@ -316,12 +316,27 @@ def select_series(h: DataFrame, store_nbr: int, family: str) -> DataFrame:
 def sample_rows(h: DataFrame, n: int = 100_000, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, repeatable from ``seed``.
 
-    Each row gets a hash of ``(seed, id)`` as its draw; the n smallest draws
-    win, which is a bounded top-n and not a full sort.
+    Each row's draw is a 64-bit hash of ``(seed, id)``, uniform over the
+    signed range.  Rows whose draw falls below a cutoff chosen to keep about
+    5% more than ``n`` rows are the candidates; the ``n`` smallest draws among
+    them win.  Only the candidates (about ``n`` rows) are ever ordered, so
+    the cost does not grow with the number of partitions.
     """
-    draw = F.xxhash64(F.lit(seed), F.col("id"))
-    return (h.withColumn("_draw", draw).orderBy("_draw", "id").limit(n)
-            .select("id", "date", "store_nbr", "family", "sales", "onpromotion"))
+    cols = ["id", "date", "store_nbr", "family", "sales", "onpromotion"]
+    drawn = h.withColumn("_draw", F.xxhash64(F.lit(seed), F.col("id")))
+    total = h.count()
+    if total <= n:
+        return drawn.select(*cols)
+    frac = min(1.0, 1.05 * n / total + 32.0 / total)
+    while True:
+        if frac >= 1.0:
+            cand = drawn
+        else:
+            cutoff = int(-(2 ** 63) + frac * (2 ** 64))
+            cand = drawn.filter(F.col("_draw") < F.lit(cutoff))
+        if frac >= 1.0 or cand.count() >= n:
+            return cand.orderBy("_draw", "id").limit(n).select(*cols)
+        frac = min(1.0, frac * 1.5)
 
 
 def drop_missing(df: DataFrame, cols: list[str] | None = None) -> DataFrame:

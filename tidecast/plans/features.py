@@ -228,3 +228,20 @@ FROM r JOIN win ON r.id = win.id AND win.is_horizon"""
 INCREMENTAL_REFRESH_SQL = f"""
 SELECT id, date, store_nbr, family, sales, sales_lag_1, sales_rolling_mean_7
 FROM ({TRAINING_FEATURES_SQL}) t"""
+
+FEATURE_MATRIX_SQL = f"""
+SELECT id, [{", ".join(f"coalesce({c}::DOUBLE, 0)" for c in LINEAR_FEATURES)}] AS features,
+       sales AS label
+FROM ({TRAINING_FEATURES_SQL}) t"""
+
+APPLY_LABEL_CODES_SQL = f"""
+WITH h AS ({CURRENT_HISTORY_SQL}),
+codes AS ({feat.FIT_LABEL_CODES_SQL_TEMPLATE})
+SELECT f.id, cf.code AS family_encoded, cc.code AS city_encoded, cs.code AS state_encoded,
+       ct.code AS type_encoded
+FROM forecast_horizon f
+LEFT JOIN stores s ON f.store_nbr = s.store_nbr
+LEFT JOIN codes cf ON cf.column_name = 'family' AND cf.value = f.family
+LEFT JOIN codes cc ON cc.column_name = 'city' AND cc.value = s.city
+LEFT JOIN codes cs ON cs.column_name = 'state' AND cs.value = s.state
+LEFT JOIN codes ct ON ct.column_name = 'type' AND ct.value = s.type"""
