@@ -101,8 +101,13 @@ def rolling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLLING_STATS_SQL = f"WITH h AS ({CURRENT_HISTORY_SQL})\n{feat.ROLLING_STATS_SQL_TEMPLATE}"
 
 
-def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.fit_label_codes(history(spark, data_dir), table(spark, data_dir, "stores"))
+def label_codes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Codes fitted on the current history; with ``out_path`` written there for later jobs."""
+    codes = feat.fit_label_codes(history(spark, data_dir), table(spark, data_dir, "stores"))
+    if out_path:
+        write_table(codes, out_path)
+        return spark.read.parquet(out_path)
+    return codes
 
 
 FIT_LABEL_CODES_SQL = (f"WITH h AS ({CURRENT_HISTORY_SQL})\n"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidecast.operators import history as hist
 from tidecast.operators import profile as prof
 from tidecast.plans.inputs import history, table
+from tidecast.sources.tables import write_table
 
 RAW_INPUTS = ("daily_sales", "forecast_horizon", "stores", "store_traffic", "oil_prices",
               "holiday_events")
@@ -17,13 +18,23 @@ def merge_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return history(spark, data_dir)
 
 
-def ingest_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.ingest_daily_sales(table(spark, data_dir, "daily_sales"),
-                                   table(spark, data_dir, "stores"))
+def ingest_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted feed rows, one per id; with ``out_dir``, accepted rows and the
+    quarantine (rows with a reason) are written there as tables."""
+    raw, stores = table(spark, data_dir, "daily_sales"), table(spark, data_dir, "stores")
+    if out_dir:
+        hist.write_ingested(raw, stores, f"{out_dir}/accepted", f"{out_dir}/quarantine")
+        return spark.read.parquet(f"{out_dir}/accepted")
+    return hist.ingest_daily_sales(raw, stores)
 
 
-def load_store_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.load_store_traffic(table(spark, data_dir, "store_traffic"))
+def load_store_traffic(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """One count per store and day; with ``out_path`` the table is written there."""
+    counts = hist.load_store_traffic(table(spark, data_dir, "store_traffic"))
+    if out_path:
+        write_table(counts, out_path)
+        return spark.read.parquet(out_path)
+    return counts
 
 
 def sales_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +121,14 @@ def select_series(spark: SparkSession, data_dir: str, store_nbr: int | None = No
     return prof.select_series(h, store_nbr, family)
 
 
-def sample_rows(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42) -> DataFrame:
-    return prof.sample_rows(history(spark, data_dir), n, seed)
+def sample_rows(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42,
+                out_path: str | None = None) -> DataFrame:
+    """A repeatable exact-size sample; with ``out_path`` it is written there as a table."""
+    sample = prof.sample_rows(history(spark, data_dir), n, seed)
+    if out_path:
+        write_table(sample, out_path)
+        return spark.read.parquet(out_path)
+    return sample
 
 
 def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
