@@ -47,3 +47,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialize ``df`` as a reliable checkpoint in the shared folder.
+
+    Used before a DataFrame feeds several expensive branches, so the
+    upstream plan runs once and a lost executor recomputes from the
+    checkpoint rather than from the raw inputs.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
