@@ -9,7 +9,7 @@ so the test rows and the statistics meet without another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.metrics import clip_nonnegative
@@ -50,6 +50,28 @@ def seasonal_position(h, period: int, tail: str = "hold"):
     return F.when(h <= period, F.lit(period) - h + 1).otherwise(beyond)
 
 
+def with_training_stats(split: DataFrame, period: int = 7, spec: PanelSpec = SERIES) -> DataFrame:
+    """Test rows of series with training rows, beside their series' training statistics.
+
+    The statistics are window aggregates over the whole series (computed
+    once per series), so the split panel, already clustered by series, needs
+    no join and no further shuffle.  ``recent`` holds the last ``period``
+    training values, position 1 being the last.
+    """
+    w = Window.partitionBy(*spec.keys)
+    train = F.col("split") == "train"
+    recent = F.when(train & (F.col("back") <= period), F.struct(F.col("back"), F.col(spec.target)))
+    return (split.select(
+        *spec.keys, spec.time, "h", "split", F.col(spec.target).alias("actual"),
+        F.avg(F.when(train, F.col(spec.target))).over(w).alias("train_mean"),
+        F.count_if(train).over(w).alias("n_train"),
+        F.max(F.when(train & (F.col("back") == 1), F.col(spec.target))).over(w).alias("train_last"),
+        F.sort_array(F.collect_list(recent).over(w)).alias("_recent"))
+        .filter((F.col("split") == "test") & (F.col("n_train") > 0))
+        .withColumn("recent", F.transform("_recent", lambda r: r[spec.target]))
+        .drop("_recent", "split"))
+
+
 def naive_forecasts(split: DataFrame, period: int = 7, tail: str = "hold",
                     models=("mean", "last", "seasonal_naive"), short_history: str = "mean",
                     spec: PanelSpec = SERIES) -> DataFrame:
@@ -58,8 +80,7 @@ def naive_forecasts(split: DataFrame, period: int = 7, tail: str = "hold",
     With fewer than ``period`` training rows the seasonal forecast is the
     training mean, or NULL (a failed forecast) when ``short_history="null"``.
     """
-    stats = training_stats(split, period, spec)
-    rows = test_rows(split, spec).join(stats, list(spec.keys), "inner")
+    rows = with_training_stats(split, period, spec)
     pos = seasonal_position(F.col("h"), period, tail)
     short = F.col("train_mean") if short_history == "mean" else F.lit(None).cast("double")
     seasonal = F.when(F.col("n_train") < period, short).otherwise(

@@ -25,9 +25,19 @@ def latest_report(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
             .filter(F.col("_pick") == 1).drop("_pick"))
 
 
+SERIES_KEY = ["store_nbr", "family"]
+
+
 def current_history(raw: DataFrame) -> DataFrame:
-    """Merge every report of the feed into the keyed current history."""
-    return latest_report(raw).select(*HISTORY_COLUMNS)
+    """Merge every report of the feed into the keyed current history.
+
+    The feed is shuffled once by series; the pick per report key then needs
+    no further exchange, and the result stays clustered by series for the
+    lags, windows, holdouts and per-series fits downstream.  A series is
+    bounded by the date span, so this partitioning cannot concentrate an
+    unbounded share of the data in one task.
+    """
+    return latest_report(raw.repartition(*SERIES_KEY)).select(*HISTORY_COLUMNS)
 
 
 def merge_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:

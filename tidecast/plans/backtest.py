@@ -115,13 +115,17 @@ def relative_improvement(spark: SparkSession, data_dir: str, baseline: str = "me
 
 
 def seasonal_cv(h: DataFrame, periods=(7, 14, 28), k: int = 3,
-                keys=("store_nbr", "family")) -> DataFrame:
+                keys=("store_nbr", "family"), dates: DataFrame | None = None) -> DataFrame:
     """Seasonal naive cross-validated on k expanding time folds, one row per period.
 
     Each history row is tagged with every fold it takes part in (at most k
-    copies); steps and positions come from one window per fold and series.
+    copies); steps, positions and training statistics are window values per
+    fold and series, so the history's clustering by series serves every
+    window and no join or further shuffle is needed before the final
+    per-fold aggregate.  ``dates`` may be any table with the same distinct
+    dates as ``h`` (the raw feed has them: the history keeps every key).
     """
-    bounds = F.broadcast(fold_bounds(h, k))
+    bounds = F.broadcast(fold_bounds(h if dates is None else dates, k))
     role = (F.when(F.col("date") < F.col("start"), F.lit("train"))
             .when(F.col("date") <= F.col("end"), F.lit("validate")))
     tagged = (h.select(*keys, "date", "sales").crossJoin(bounds)
@@ -129,17 +133,18 @@ def seasonal_cv(h: DataFrame, periods=(7, 14, 28), k: int = 3,
     w = Window.partitionBy("fold", *keys, "role").orderBy(F.col("date").desc())
     tagged = (tagged.withColumn("_rn", F.row_number().over(w))
               .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("fold", *keys, "role"))))
-    train = tagged.filter(F.col("role") == "train")
     deepest = max(periods)
-    recent = F.when(F.col("_rn") <= deepest, F.struct(F.col("_rn"), F.col("sales")))
-    stats = train.groupBy("fold", *keys).agg(
-        F.avg("sales").alias("train_mean"), F.count(F.lit(1)).alias("n_train"),
-        F.sort_array(F.collect_list(recent)).alias("_recent"))
-    stats = stats.withColumn("recent", F.transform("_recent", lambda s: s["sales"]))
-    val = (tagged.filter(F.col("role") == "validate")
-           .select("fold", *keys, "date", F.col("sales").alias("actual"),
-                   (F.col("_n") - F.col("_rn") + 1).alias("h")))
-    rows = val.join(stats, ["fold", *keys], "inner")
+    series = Window.partitionBy("fold", *keys)
+    is_train = F.col("role") == "train"
+    recent = F.when(is_train & (F.col("_rn") <= deepest), F.struct(F.col("_rn"), F.col("sales")))
+    rows = (tagged.select(
+        "fold", "role", F.col("sales").alias("actual"),
+        (F.col("_n") - F.col("_rn") + 1).alias("h"),
+        F.avg(F.when(is_train, F.col("sales"))).over(series).alias("train_mean"),
+        F.count_if(is_train).over(series).alias("n_train"),
+        F.sort_array(F.collect_list(recent).over(series)).alias("_recent"))
+        .filter((F.col("role") == "validate") & (F.col("n_train") > 0))
+        .withColumn("recent", F.transform("_recent", lambda r: r["sales"])))
     preds = F.array(*[F.struct(
         F.lit(p).alias("period"),
         F.when(F.col("n_train") < p, F.col("train_mean"))
@@ -154,11 +159,12 @@ def seasonal_cv(h: DataFrame, periods=(7, 14, 28), k: int = 3,
 
 
 def cross_validate_naive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return seasonal_cv(history(spark, data_dir))
+    return seasonal_cv(history(spark, data_dir), dates=table(spark, data_dir, "daily_sales"))
 
 
 def select_best_config(spark: SparkSession, data_dir: str, periods=(7, 14, 28)) -> DataFrame:
-    trials = seasonal_cv(history(spark, data_dir), periods)
+    trials = seasonal_cv(history(spark, data_dir), periods,
+                         dates=table(spark, data_dir, "daily_sales"))
     order = F.array_position(F.array(*[F.lit(p) for p in periods]), F.col("period"))
     trials = trials.withColumn("position", order).withColumn(
         "name", F.concat(F.lit("period_"), F.col("period").cast("string")))
