@@ -56,7 +56,8 @@ def test_daily_totals_stream_equals_batch(spark):
 def test_arrival_monitor_stream_equals_batch(spark):
     source = _split_feed(spark, 3)
     work = tempfile.mkdtemp(prefix="monitor-")
-    ss.run_monitor(spark, source, f"{work}/log", f"{work}/out", f"{work}/ckpt")
+    ss.run_monitor(spark, source, f"{work}/out", f"{work}/ckpt")
+    ss.run_monitor(spark, source, f"{work}/out", f"{work}/ckpt")  # restart: nothing new
     got = [tuple(r) for r in ss.latest_monitor(spark, f"{work}/out").collect()]
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
     want = [tuple(r) for r in ss.late_arrival_monitor(raw).collect()]

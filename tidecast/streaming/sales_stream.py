@@ -1,6 +1,10 @@
 """Streaming jobs over the sales feed.
 
-Storage design (merge on read): each micro-batch is written to its own
+The arrival monitor keeps its state (ids seen and first arrival per sales
+day, one entry per series) in Spark's checkpointed state store, so each
+micro-batch touches only the series it carries.
+
+Storage design of the upsert and totals jobs (merge on read): each micro-batch is written to its own
 folder ``batch_id=N`` of a report log, replacing that folder if the batch
 is delivered again.  The current table is the latest report per key over the
 whole log, so replays, batch sizes and batch order never change it, and a
@@ -11,8 +15,14 @@ the newest emission per date wins.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import (
+    ArrayType, BooleanType, DateType, IntegerType, LongType, StructField, StructType,
+)
 
 from tidecast.operators.history import HISTORY_COLUMNS, current_history, midnight_utc
 from tidecast.operators.profile import daily_totals
@@ -73,6 +83,11 @@ def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
             .select("date", "total_sales", "n_rows"))
 
 
+def utc_date(ts: str):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def late_arrival_monitor(feed: DataFrame) -> DataFrame:
     """Per UTC arrival day: rows received, repeated ids, corrections, late rows, max lag.
 
@@ -81,8 +96,7 @@ def late_arrival_monitor(feed: DataFrame) -> DataFrame:
     another id recorded earlier, and late when it arrived at or after 00:00
     UTC two days after its sales date.
     """
-    rows = feed.select(*HISTORY_COLUMNS).withColumn("arrival_date",
-                                                    F.to_date(F.col("recorded_at")))
+    rows = feed.select(*HISTORY_COLUMNS).withColumn("arrival_date", utc_date("recorded_at"))
     by_id = Window.partitionBy("id").orderBy("recorded_at")
     rows = rows.withColumn("_copy", F.row_number().over(by_id))
     firsts = rows.filter(F.col("_copy") == 1)
@@ -100,29 +114,88 @@ def late_arrival_monitor(feed: DataFrame) -> DataFrame:
         F.max(F.datediff("arrival_date", "date")).cast("int").alias("max_lag_days"))
 
 
-def _monitor_batch(batch: DataFrame, batch_id: int, log_path: str, out_path: str) -> None:
-    _write_batch(batch, batch_id, log_path)
-    spark = batch.sparkSession
-    touched = batch.select(F.to_date("recorded_at").alias("arrival_date")).distinct()
-    (late_arrival_monitor(read_log(spark, log_path)).join(F.broadcast(touched), "arrival_date",
-                                                          "left_semi")
-     .withColumn("emitted", F.lit(batch_id))
+ARRIVAL_TAGS = StructType([
+    StructField("arrival_date", DateType()), StructField("is_repeat", BooleanType()),
+    StructField("is_correction", BooleanType()), StructField("is_late", BooleanType()),
+    StructField("lag_days", IntegerType()),
+])
+SERIES_STATE = StructType([
+    StructField("ids", ArrayType(LongType())), StructField("key_days", ArrayType(IntegerType())),
+    StructField("key_first", ArrayType(LongType())),
+])
+
+
+def _tag_arrivals(key, frames, state: GroupState):
+    """Tag one series' arriving rows against the ids and first arrivals seen so far.
+
+    The state of a series (its ids, and the first arrival time per sales
+    day) is bounded by the fixed date span; the tagging is vectorized.
+    """
+    if state.exists:
+        ids, key_days, key_first = state.get
+        seen = np.asarray(ids, dtype=np.int64)
+        prior = pd.Series(np.asarray(key_first, dtype=np.int64),
+                          index=np.asarray(key_days, dtype=np.int64))
+    else:
+        seen, prior = np.zeros(0, dtype=np.int64), pd.Series(dtype=np.int64)
+    df = pd.concat(list(frames), ignore_index=True).sort_values(["micros", "id"], kind="mergesort")
+    df = df.reset_index(drop=True)
+    repeat = (np.isin(df["id"].to_numpy(), seen) | df.duplicated("id").to_numpy())
+    firsts = df[~repeat]
+    batch_min = firsts.groupby("day")["micros"].min()
+    known = prior.reindex(firsts["day"].to_numpy()).to_numpy()
+    in_batch = batch_min.reindex(firsts["day"].to_numpy()).to_numpy()
+    earliest = np.fmin(known.astype(float), in_batch.astype(float))
+    correction = np.zeros(len(df), dtype=bool)
+    correction[~repeat] = earliest < firsts["micros"].to_numpy()
+    merged = pd.concat([prior, batch_min]).groupby(level=0).min()
+    state.update((np.union1d(seen, firsts["id"].to_numpy()).tolist(),
+                  merged.index.astype(np.int64).tolist(), merged.astype(np.int64).tolist()))
+    yield pd.DataFrame({"arrival_date": df["arrival_date"].to_numpy(), "is_repeat": repeat,
+                        "is_correction": correction,
+                        "is_late": df["late"].to_numpy() & ~repeat,
+                        "lag_days": df["lag_days"].to_numpy().astype("int32")})
+
+
+def tagged_arrivals(stream: DataFrame) -> DataFrame:
+    """Stream of per-row arrival tags; seen ids and first arrivals per sales day
+    live in the checkpointed state store, one entry per series."""
+    prepared = stream.select(
+        "id", "store_nbr", "family",
+        F.unix_date("date").alias("day"),
+        F.unix_micros("recorded_at").alias("micros"),
+        utc_date("recorded_at").alias("arrival_date"),
+        (F.col("recorded_at") >= midnight_utc(F.date_add("date", 2))).alias("late"),
+        F.datediff(utc_date("recorded_at"), F.col("date")).alias("lag_days"))
+    return prepared.groupBy("store_nbr", "family").applyInPandasWithState(
+        _tag_arrivals, ARRIVAL_TAGS, SERIES_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def _count_batch(tags: DataFrame, batch_id: int, out_path: str) -> None:
+    (tags.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("received"), F.count_if("is_repeat").alias("repeats"),
+        F.count_if("is_correction").alias("corrections"), F.count_if("is_late").alias("late"),
+        F.max("lag_days").alias("max_lag_days"))
      .write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}"))
 
 
-def run_monitor(spark: SparkSession, source: str, log_path: str, out_path: str,
-                checkpoint: str, files_per_batch: int = 1) -> None:
-    q = (sales_stream(spark, source, files_per_batch).writeStream
-         .foreachBatch(lambda df, i: _monitor_batch(df, i, log_path, out_path))
+def run_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+                files_per_batch: int = 1) -> None:
+    """Per micro-batch partial counts per arrival day; state holds seen ids per key."""
+    q = (tagged_arrivals(sales_stream(spark, source, files_per_batch)).writeStream
+         .outputMode("update")
+         .foreachBatch(lambda df, i: _count_batch(df, i, out_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def latest_monitor(spark: SparkSession, out_path: str) -> DataFrame:
+    """Totals per arrival day over every batch's partial counts."""
     t = spark.read.parquet(out_path)
-    w = Window.partitionBy("arrival_date").orderBy(F.col("batch_id").desc())
-    return (t.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select("arrival_date", "received", "repeats", "corrections", "late", "max_lag_days"))
+    return t.groupBy("arrival_date").agg(
+        F.sum("received").alias("received"), F.sum("repeats").alias("repeats"),
+        F.sum("corrections").alias("corrections"), F.sum("late").alias("late"),
+        F.max("max_lag_days").cast("int").alias("max_lag_days"))
 
 
 LATE_ARRIVAL_MONITOR_SQL = """
