@@ -46,7 +46,8 @@ def test_upsert_over_batches_and_restart_equals_batch_merge(spark):
 def test_daily_totals_stream_equals_batch(spark):
     source = _split_feed(spark, 3)
     work = tempfile.mkdtemp(prefix="totals-")
-    ss.run_daily_totals(spark, source, f"{work}/log", f"{work}/totals", f"{work}/ckpt")
+    ss.run_daily_totals(spark, source, f"{work}/totals", f"{work}/ckpt")
+    ss.run_daily_totals(spark, source, f"{work}/totals", f"{work}/ckpt")  # restart: nothing new
     got = [tuple(r) for r in ss.latest_totals(spark, f"{work}/totals").collect()]
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
     want = [tuple(r) for r in daily_totals(current_history(raw)).collect()]

@@ -1,16 +1,17 @@
 """Streaming jobs over the sales feed.
 
-The arrival monitor keeps its state (ids seen and first arrival per sales
-day, one entry per series) in Spark's checkpointed state store, so each
-micro-batch touches only the series it carries.
-
-Storage design of the upsert and totals jobs (merge on read): each micro-batch is written to its own
-folder ``batch_id=N`` of a report log, replacing that folder if the batch
-is delivered again.  The current table is the latest report per key over the
+Upsert (merge on read): each micro-batch is written to its own folder
+``batch_id=N`` of a report log, replacing that folder if the batch is
+delivered again.  The current table is the latest report per key over the
 whole log, so replays, batch sizes and batch order never change it, and a
 restart resumes from the stream checkpoint without losing or doubling a
-batch.  Per-date totals are re-emitted for every date a batch touches and
-the newest emission per date wins.
+batch.
+
+Per-date totals and the arrival monitor keep their state (per series: the
+current report of each sales day, or the ids seen and first arrival per
+sales day) in Spark's checkpointed state store, so a micro-batch touches
+only the series it carries.  Each batch writes its partial result to its
+own folder (replaced on replay); the final result sums the folders.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, IntegerType, LongType, StructField, StructType,
+    ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType, StructField, StructType,
 )
 
 from tidecast.operators.history import HISTORY_COLUMNS, current_history, midnight_utc
@@ -58,29 +59,80 @@ def run_upsert(spark: SparkSession, source: str, log_path: str, checkpoint: str,
     q.awaitTermination()
 
 
-def _totals_batch(batch: DataFrame, batch_id: int, log_path: str, totals_path: str) -> None:
-    _write_batch(batch, batch_id, log_path)
-    spark = batch.sparkSession
-    touched = F.broadcast(batch.select("date").distinct())  # bounded by the calendar
-    rows = read_log(spark, log_path).join(touched, "date", "left_semi")
-    (daily_totals(current_history(rows)).withColumn("emitted", F.lit(batch_id))
+TOTALS_DELTA = StructType([
+    StructField("date", DateType()), StructField("d_sales", DoubleType()),
+    StructField("d_rows", LongType()),
+])
+CURRENT_STATE = StructType([
+    StructField("days", ArrayType(IntegerType())), StructField("micros", ArrayType(LongType())),
+    StructField("ids", ArrayType(LongType())), StructField("sales", ArrayType(DoubleType())),
+])
+
+
+def _current_deltas(key, frames, state: GroupState):
+    """Changes to per-day totals caused by one series' arriving reports.
+
+    The state holds the series' current report per sales day (bounded by the
+    date span).  A report replaces the stored one when it is later (then a
+    larger id); the change of the day's total and row count is emitted.
+    """
+    cols = ["day", "micros", "id", "sales"]
+    if state.exists:
+        days, micros, ids, sales = state.get
+        old = pd.DataFrame({"day": np.asarray(days, dtype=np.int64),
+                            "micros": np.asarray(micros, dtype=np.int64),
+                            "id": np.asarray(ids, dtype=np.int64),
+                            "sales": np.asarray(sales, dtype=float)})
+    else:
+        old = pd.DataFrame({c: pd.Series(dtype=t) for c, t in
+                            zip(cols, ("int64", "int64", "int64", "float64"))})
+    new = pd.concat(list(frames), ignore_index=True)[cols]
+    both = pd.concat([old.assign(_old=True), new.assign(_old=False)], ignore_index=True)
+    both = both.sort_values(["day", "micros", "id", "_old"], kind="mergesort")
+    current = both.drop_duplicates("day", keep="last")
+    prev = old.set_index("day")["sales"]
+    changed = current[~current["_old"]]
+    before = prev.reindex(changed["day"].to_numpy())
+    d_sales = changed["sales"].to_numpy() - np.nan_to_num(before.to_numpy(), nan=0.0)
+    d_rows = np.where(before.isna().to_numpy(), 1, 0).astype(np.int64)
+    keep = current[cols].sort_values("day")
+    state.update((keep["day"].astype(np.int32).tolist(), keep["micros"].astype(np.int64).tolist(),
+                  keep["id"].astype(np.int64).tolist(), keep["sales"].astype(float).tolist()))
+    dates = pd.to_datetime(changed["day"].to_numpy(), unit="D").date
+    yield pd.DataFrame({"date": dates, "d_sales": d_sales, "d_rows": d_rows})
+
+
+def total_deltas(stream: DataFrame) -> DataFrame:
+    """Stream of per-day changes of total sales and row count, with each series'
+    current reports kept in the checkpointed state store."""
+    prepared = stream.select("store_nbr", "family", F.unix_date("date").alias("day"),
+                             F.unix_micros("recorded_at").alias("micros"), "id", "sales")
+    return prepared.groupBy("store_nbr", "family").applyInPandasWithState(
+        _current_deltas, TOTALS_DELTA, CURRENT_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
+def _totals_batch(deltas: DataFrame, batch_id: int, totals_path: str) -> None:
+    (deltas.groupBy("date").agg(F.sum("d_sales").alias("d_sales"),
+                                F.sum("d_rows").alias("d_rows"))
      .write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}"))
 
 
-def run_daily_totals(spark: SparkSession, source: str, log_path: str, totals_path: str,
-                     checkpoint: str, files_per_batch: int = 1) -> None:
-    q = (sales_stream(spark, source, files_per_batch).writeStream
-         .foreachBatch(lambda df, i: _totals_batch(df, i, log_path, totals_path))
+def run_daily_totals(spark: SparkSession, source: str, totals_path: str, checkpoint: str,
+                     files_per_batch: int = 1) -> None:
+    """Emit, per micro-batch, the change of every date it touches."""
+    q = (total_deltas(sales_stream(spark, source, files_per_batch)).writeStream
+         .outputMode("update")
+         .foreachBatch(lambda df, i: _totals_batch(df, i, totals_path))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """For each date, the totals of the newest emission."""
+    """Per date: the sum of every batch's changes, i.e. the current total."""
     t = spark.read.parquet(totals_path)
-    w = Window.partitionBy("date").orderBy(F.col("batch_id").desc())
-    return (t.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
-            .select("date", "total_sales", "n_rows"))
+    return (t.groupBy("date").agg(F.sum("d_sales").alias("total_sales"),
+                                  F.sum("d_rows").cast("long").alias("n_rows"))
+            .filter(F.col("n_rows") > 0))
 
 
 def utc_date(ts: str):
