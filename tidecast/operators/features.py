@@ -2,12 +2,11 @@
 rolling statistics, promotion flags and label codes.
 
 Plan shape for the training table (see :func:`training_features`): the raw
-feed and the per-store-day traffic counts meet in one shuffle on
-``(date, store_nbr)``; the current-report pick reuses that partitioning; the
-fixed-size side tables (oil prices, holiday dates) are broadcast; stores and
-label codes are joined by Spark's size-based strategy; and every lag and
-rolling column is computed in one window pass over a single shuffle on the
-series key.  A series is bounded by the fixed date span, so partitioning by
+feed is shuffled once by series; the current-report pick and every lag and
+rolling column are computed over that partitioning in one window pass; then
+the per-store-day traffic counts, stores and label codes are joined by
+Spark's size-based strategy (broadcast while small), and the fixed-size side
+tables (oil prices, holiday dates) are broadcast.  A series is bounded by the fixed date span, so partitioning by
 series never concentrates an unbounded amount of data in one task.
 """
 
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns
-from tidecast.operators.history import HISTORY_COLUMNS, latest_report, load_store_traffic
+from tidecast.operators.history import current_history, load_store_traffic
 from tidecast.operators.profile import promotion_flag
 from tidecast.spec import LAGS, SERIES, WINDOWS, PanelSpec
 
@@ -235,28 +234,29 @@ def _row_covariates(df: DataFrame, stores: DataFrame, oil: DataFrame,
                       F.col("onpromotion").alias("promo_intensity"))
 
 
-def history_with_traffic(raw: DataFrame, traffic: DataFrame) -> DataFrame:
-    """Current history with the store-day traffic count (0 when absent).
-
-    The traffic join comes first: its shuffle on ``(date, store_nbr)`` also
-    clusters every report key, so picking the current report adds no shuffle.
-    """
+def with_traffic(df: DataFrame, traffic: DataFrame) -> DataFrame:
+    """Add the store-day transactions count, 0 when the traffic table lacks the day."""
     counts = load_store_traffic(traffic)
-    joined = raw.select(*HISTORY_COLUMNS).join(counts, ["date", "store_nbr"], "left")
-    return (latest_report(joined)
+    return (df.join(counts, ["date", "store_nbr"], "left")
             .withColumn("transactions", F.coalesce(F.col("transactions"), F.lit(0)).cast("long")))
 
 
 def training_features(raw: DataFrame, stores: DataFrame, oil: DataFrame, events: DataFrame,
                       traffic: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """The 40-column training table: one row per current-history row."""
-    h = history_with_traffic(raw, traffic)
+    """The 40-column training table: one row per current-history row.
+
+    The window columns come first, straight after the current-report pick,
+    because both use the feed's single shuffle by series; the joins follow
+    (broadcast when the side is small, by Spark's size check).
+    """
+    h = current_history(raw)
     if codes is None:
         # The current history keeps every key of the feed, so the feed's
         # distinct labels are the history's; fitting on the feed skips the dedupe.
         codes = fit_label_codes(raw, stores)
-    rows = _row_covariates(h, stores, oil, events)
-    rows = rows.select("*", *lag_columns(), *rolling_columns())
+    rows = h.select("*", *lag_columns(), *rolling_columns())
+    rows = with_traffic(rows, traffic)
+    rows = _row_covariates(rows, stores, oil, events)
     rows = apply_label_codes(rows, codes)
     return rows.select(*TRAINING_COLUMNS)
 
@@ -286,13 +286,10 @@ def horizon_features(horizon: DataFrame, raw: DataFrame, stores: DataFrame, oil:
     Label codes come from the current history (or are passed in); a horizon
     label the history lacks fails the job.
     """
-    h = latest_report(raw.select(*HISTORY_COLUMNS))
+    h = current_history(raw)
     if codes is None:
         codes = fit_label_codes(raw, stores)
-    counts = load_store_traffic(traffic)
-    rows = (horizon.join(counts, ["date", "store_nbr"], "left")
-            .withColumn("transactions", F.coalesce(F.col("transactions"), F.lit(0)).cast("long")))
-    rows = _row_covariates(rows, stores, oil, events)
+    rows = _row_covariates(with_traffic(horizon, traffic), stores, oil, events)
     rows = apply_label_codes(rows, codes)
     window_cols = horizon_window_features(h, horizon)
     return rows.join(window_cols, "id", "left").select(*HORIZON_COLUMNS)
