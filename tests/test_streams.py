@@ -15,14 +15,14 @@ from tidecast.sources.tables import read_input
 from tidecast.streaming import sales_stream as ss
 
 
-def _split_feed(spark, n_parts: int) -> str:
+def _split_feed(spark, n_parts: int, folder: str | None = None, parts=None) -> str:
     """Write the small feed as several files in arrival order (one per micro-batch)."""
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
-    folder = tempfile.mkdtemp(prefix="feed-")
+    folder = folder or tempfile.mkdtemp(prefix="feed-")
     bounds = raw.select(F.percentile_approx("recorded_at", [i / n_parts for i in range(1, n_parts)])
                         .alias("b")).first()["b"]
     edges = [None, *bounds, None]
-    for i in range(n_parts):
+    for i in (range(n_parts) if parts is None else parts):
         part = raw
         if edges[i] is not None:
             part = part.filter(F.col("recorded_at") >= F.lit(edges[i]))
@@ -33,10 +33,14 @@ def _split_feed(spark, n_parts: int) -> str:
 
 
 def test_upsert_over_batches_and_restart_equals_batch_merge(spark):
-    source = _split_feed(spark, 4)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    source = _split_feed(spark, 4, feed, parts=[0, 1])
     work = tempfile.mkdtemp(prefix="upsert-")
     ss.run_upsert(spark, source, f"{work}/log", f"{work}/ckpt", files_per_batch=1)
+    assert ss.compact_log(spark, f"{work}/log") is not None  # snapshot of the first batches
+    _split_feed(spark, 4, feed, parts=[2, 3])  # later reports arrive
     ss.run_upsert(spark, source, f"{work}/log", f"{work}/ckpt", files_per_batch=1)  # restart
+    ss.run_upsert(spark, source, f"{work}/log", f"{work}/ckpt", files_per_batch=1)  # nothing new
     got = [tuple(r) for r in ss.current_table(spark, f"{work}/log").collect()]
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
     want = [tuple(r) for r in current_history(raw).collect()]

@@ -45,9 +45,66 @@ def read_log(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.schema(SCHEMAS["daily_sales"]).parquet(log_path)
 
 
+def _list_ids(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers N of the ``prefix=N`` folders under ``path`` (none if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(prefix + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return sorted(out)
+
+
+def _has_success(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return p.getFileSystem(conf).exists(p)
+
+
+def _snapshots(log_path: str) -> str:
+    return f"{log_path.rstrip('/')}_snapshots"
+
+
 def current_table(spark: SparkSession, log_path: str) -> DataFrame:
-    """The keyed current history over every logged batch."""
-    return current_history(read_log(spark, log_path))
+    """The keyed current history: the newest complete snapshot plus later batches.
+
+    Batches already folded into the snapshot are skipped by partition
+    pruning, so reads stay proportional to the snapshot and the new batches.
+    """
+    done = [n for n in _list_ids(spark, _snapshots(log_path), "upto")
+            if _has_success(spark, f"{_snapshots(log_path)}/upto={n}")]
+    batches = read_log(spark, log_path) if _list_ids(spark, log_path, "batch_id") else None
+    if not done:
+        return current_history(batches)
+    upto = done[-1]
+    base = spark.read.schema(SCHEMAS["daily_sales"]).parquet(f"{_snapshots(log_path)}/upto={upto}")
+    rows = base.select(*HISTORY_COLUMNS)
+    if batches is not None:
+        rows = rows.unionByName(batches.filter(F.col("batch_id") > upto).select(*HISTORY_COLUMNS))
+    return current_history(rows)
+
+
+def compact_log(spark: SparkSession, log_path: str) -> int | None:
+    """Write the current table as a snapshot covering every batch logged so far.
+
+    Earlier batch folders are kept (they are the record of what arrived);
+    later reads simply start from the snapshot.  Returns the covered batch id.
+    """
+    ids = _list_ids(spark, log_path, "batch_id")
+    if not ids:
+        return None
+    upto = ids[-1]
+    snap = read_log(spark, log_path).filter(F.col("batch_id") <= upto)
+    (current_history(snap).write.mode("overwrite")
+     .parquet(f"{_snapshots(log_path)}/upto={upto}"))
+    return upto
 
 
 def run_upsert(spark: SparkSession, source: str, log_path: str, checkpoint: str,
