@@ -6,7 +6,6 @@ import datetime as dt
 import math
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns
 from tidecast.operators import features as feat

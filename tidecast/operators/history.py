@@ -2,14 +2,14 @@
 
 The raw feed carries exact repeats, late reports and corrections.  The
 current report of a key ``(date, store_nbr, family)`` is the one with the
-latest ``recorded_at``, then the largest ``id``.  Choosing it is a
-top-1-per-group window, which Spark plans with a partial group limit before
-the shuffle, so repeats are dropped map-side.
+latest ``recorded_at``, then the largest ``id``.  Choosing it is a grouped
+maximum that Spark combines partially before the shuffle, so repeats and
+superseded reports are dropped map-side.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROW_KEY = ["date", "store_nbr", "family"]
@@ -17,27 +17,27 @@ HISTORY_COLUMNS = ["date", "store_nbr", "family", "id", "sales", "onpromotion",
 
 
 def latest_report(raw: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """Keep the current report of every key: latest recorded_at, then largest id."""
-    key = key or ROW_KEY
-    w = Window.partitionBy(*key).orderBy(F.col("recorded_at").desc_nulls_last(),
-                                         F.col("id").desc_nulls_last())
-    return (raw.withColumn("_pick", F.row_number().over(w))
-            .filter(F.col("_pick") == 1).drop("_pick"))
-
+    """Keep the current report of every key: latest recorded_at, then largest id.
 
-SERIES_KEY = ["store_nbr", "family"]
+    A grouped maximum of ``(recorded_at, id, ...)`` (nulls order first, so
+    they lose), aggregated partially on the map side: repeated copies and
+    superseded reports of a key collapse inside each input task before the
+    shuffle, so even a key or a group of copies holding a large share of the
+    feed sends at most one row per task across the network.
+    """
+    key = key or ROW_KEY
+    rest = [c for c in raw.columns if c not in key and c not in ("recorded_at", "id")]
+    best = F.max(F.struct(F.col("recorded_at"), F.col("id"), *[F.col(c) for c in rest]))
+    return raw.groupBy(*key).agg(best.alias("_r")).select(*key, "_r.*")
 
 
 def current_history(raw: DataFrame) -> DataFrame:
     """Merge every report of the feed into the keyed current history.
 
-    The feed is shuffled once by series; the pick per report key then needs
-    no further exchange, and the result stays clustered by series for the
-    lags, windows, holdouts and per-series fits downstream.  A series is
-    bounded by the date span, so this partitioning cannot concentrate an
-    unbounded share of the data in one task.
+    After the pick, a series (store, family) holds at most one row per day,
+    so the per-series windows downstream are bounded by the date span.
     """
-    return latest_report(raw.repartition(*SERIES_KEY)).select(*HISTORY_COLUMNS)
+    return latest_report(raw.select(*HISTORY_COLUMNS)).select(*HISTORY_COLUMNS)
 
 
 def merge_reports(existing: DataFrame, batch: DataFrame) -> DataFrame:
@@ -103,32 +103,29 @@ def ingest_daily_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def sales_quality_report(raw: DataFrame) -> DataFrame:
-    """One row counting repeats, superseded reports, late rows and gaps in the feed."""
+    """One row counting repeats, superseded reports, late rows and gaps in the feed.
+
+    Only grouped aggregates (partially combined map-side) are used, so a key
+    or a group of copies holding much of the feed never lands in one task.
+    """
     whole = raw.select(*HISTORY_COLUMNS)
     distinct_rows = whole.distinct()
-    w = Window.partitionBy(*ROW_KEY).orderBy(F.col("recorded_at").desc_nulls_last(),
-                                             F.col("id").desc_nulls_last())
-    ranked = distinct_rows.withColumn("_pick", F.row_number().over(w))
     late = F.col("recorded_at") >= midnight_utc(F.date_add(F.col("date"), 2))
-    per_distinct = ranked.agg(
-        F.count(F.lit(1)).alias("distinct_rows"),
-        F.count_if(F.col("_pick") > 1).alias("superseded_rows"),
-        F.count_if(F.col("_pick") == 1).alias("current_rows"),
-        F.count_if(late).alias("late_rows"),
-        F.count_if((F.col("_pick") == 1) & (F.col("sales") < 0)).alias("negative_rows"),
-        F.count_if((F.col("_pick") == 1) & F.col("onpromotion").isNull())
-        .alias("null_promotion_rows"),
-    )
+    per_distinct = distinct_rows.agg(F.count(F.lit(1)).alias("distinct_rows"),
+                                     F.count_if(late).alias("late_rows"))
+    current = current_history(whole).agg(
+        F.count(F.lit(1)).alias("current_rows"),
+        F.count_if(F.col("sales") < 0).alias("negative_rows"),
+        F.count_if(F.col("onpromotion").isNull()).alias("null_promotion_rows"))
     raw_counts = whole.agg(F.count(F.lit(1)).alias("raw_rows"),
                            F.count_distinct("id").alias("distinct_ids"))
-    return raw_counts.crossJoin(per_distinct).select(
+    return raw_counts.crossJoin(per_distinct).crossJoin(current).select(
         "raw_rows", "distinct_ids",
         (F.col("raw_rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "superseded_rows", "current_rows", "late_rows", "negative_rows",
-        "null_promotion_rows",
+        (F.col("distinct_rows") - F.col("current_rows")).alias("superseded_rows"),
+        "current_rows", "late_rows", "negative_rows", "null_promotion_rows",
     )
 
-
 LOAD_STORE_TRAFFIC_SQL = """
 SELECT date, store_nbr, max(transactions)::BIGINT AS transactions FROM store_traffic
 WHERE date IS NOT NULL AND store_nbr IS NOT NULL GROUP BY date, store_nbr"""

@@ -10,7 +10,7 @@ from tidecast.operators import evaluate as ev
 from tidecast.operators import forecast as fc
 from tidecast.operators.profile import CURRENT_HISTORY_SQL
 from tidecast.operators.splits import (
-    EXPANDING_FOLDS_SQL, HOLDOUT_SPLIT_SQL_TEMPLATE, expanding_folds as folds_of, fold_bounds,
+    HOLDOUT_SPLIT_SQL_TEMPLATE, expanding_folds as folds_of, fold_bounds,
     holdout_split as split_of,
 )
 from tidecast.plans.inputs import history, table

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -26,7 +26,6 @@ from pyspark.sql.types import (
 )
 
 from tidecast.operators.history import HISTORY_COLUMNS, current_history, midnight_utc
-from tidecast.operators.profile import daily_totals
 from tidecast.sources.tables import SCHEMAS
 
 
@@ -203,24 +202,30 @@ def late_arrival_monitor(feed: DataFrame) -> DataFrame:
     An id's first arrival is its earliest ``recorded_at``; later copies are
     repeats.  A first arrival is a correction when its key already had
     another id recorded earlier, and late when it arrived at or after 00:00
-    UTC two days after its sales date.
+    UTC two days after its sales date.  Built from grouped aggregates only
+    (combined map-side), so no id, key or group of copies is gathered in one
+    task.
     """
+    key = ["date", "store_nbr", "family"]
     rows = feed.select(*HISTORY_COLUMNS).withColumn("arrival_date", utc_date("recorded_at"))
-    by_id = Window.partitionBy("id").orderBy("recorded_at")
-    rows = rows.withColumn("_copy", F.row_number().over(by_id))
-    firsts = rows.filter(F.col("_copy") == 1)
-    by_key = Window.partitionBy("date", "store_nbr", "family")
-    firsts = firsts.withColumn("_first_seen", F.min("recorded_at").over(by_key)).select(
-        "id", (F.col("recorded_at") > F.col("_first_seen")).alias("_correction"))
-    tagged = rows.join(firsts, "id", "left")
-    first = F.col("_copy") == 1
-    return tagged.groupBy("arrival_date").agg(
+    daily = rows.groupBy("arrival_date").agg(
         F.count(F.lit(1)).alias("received"),
-        F.count_if(~first).alias("repeats"),
-        F.count_if(first & F.col("_correction")).alias("corrections"),
-        F.count_if(first & (F.col("recorded_at") >= midnight_utc(F.date_add("date", 2))))
-        .alias("late"),
         F.max(F.datediff("arrival_date", "date")).cast("int").alias("max_lag_days"))
+    firsts = (rows.groupBy("id").agg(F.min(F.struct("recorded_at", *key)).alias("f"))
+              .select("id", "f.*"))
+    key_first = firsts.groupBy(*key).agg(F.min("recorded_at").alias("_key_first"))
+    flagged = firsts.join(key_first, key, "inner").select(
+        utc_date("recorded_at").alias("arrival_date"),
+        (F.col("recorded_at") > F.col("_key_first")).alias("is_correction"),
+        (F.col("recorded_at") >= midnight_utc(F.date_add("date", 2))).alias("is_late"))
+    first_counts = flagged.groupBy("arrival_date").agg(
+        F.count(F.lit(1)).alias("_firsts"), F.count_if("is_correction").alias("corrections"),
+        F.count_if("is_late").alias("late"))
+    return daily.join(first_counts, "arrival_date", "left").select(
+        "arrival_date", "received",
+        (F.col("received") - F.coalesce(F.col("_firsts"), F.lit(0))).alias("repeats"),
+        F.coalesce(F.col("corrections"), F.lit(0)).alias("corrections"),
+        F.coalesce(F.col("late"), F.lit(0)).alias("late"), "max_lag_days")
 
 
 ARRIVAL_TAGS = StructType([
