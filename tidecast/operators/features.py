@@ -1,9 +1,9 @@
 """Model features of the sales panel: side-table joins, calendar, lags,
 rolling statistics, promotion flags and label codes.
 
-Plan shape for the training table (see :func:`training_features`): the raw
-feed is shuffled once by series; the current-report pick and every lag and
-rolling column are computed over that partitioning in one window pass; then
+Plan shape for the training table (see :func:`training_features`): the
+current report per key is a map-side combined grouped maximum; one shuffle
+by series then serves every lag and rolling column in one window pass; then
 the per-store-day traffic counts, stores and label codes are joined by
 Spark's size-based strategy (broadcast while small), and the fixed-size side
 tables (oil prices, holiday dates) are broadcast.  A series is bounded by the fixed date span, so partitioning by
@@ -245,9 +245,9 @@ def training_features(raw: DataFrame, stores: DataFrame, oil: DataFrame, events:
                       traffic: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """The 40-column training table: one row per current-history row.
 
-    The window columns come first, straight after the current-report pick,
-    because both use the feed's single shuffle by series; the joins follow
-    (broadcast when the side is small, by Spark's size check).
+    The window columns come first, over one shuffle of the current history
+    by series; the joins follow (broadcast when the side is small, by
+    Spark's size check).
     """
     h = current_history(raw)
     if codes is None:
