@@ -120,15 +120,16 @@ def seasonal_cv(h: DataFrame, periods=(7, 14, 28), k: int = 3,
 
     Each history row is tagged with every fold it takes part in (at most k
     copies); steps, positions and training statistics are window values per
-    fold and series, so the history's clustering by series serves every
-    window and no join or further shuffle is needed before the final
-    per-fold aggregate.  ``dates`` may be any table with the same distinct
+    fold and series over one shuffle of the history by series, so no join or
+    further shuffle is needed before the final per-fold aggregate.  ``dates`` may be any table with the same distinct
     dates as ``h`` (the raw feed has them: the history keeps every key).
     """
     bounds = F.broadcast(fold_bounds(h if dates is None else dates, k))
     role = (F.when(F.col("date") < F.col("start"), F.lit("train"))
             .when(F.col("date") <= F.col("end"), F.lit("validate")))
-    tagged = (h.select(*keys, "date", "sales").crossJoin(bounds)
+    # One shuffle by series, before the fold copies are made; every window
+    # below partitions by a superset of the series key and reuses it.
+    tagged = (h.select(*keys, "date", "sales").repartition(*keys).crossJoin(bounds)
               .withColumn("role", role).filter(F.col("role").isNotNull()))
     w = Window.partitionBy("fold", *keys, "role").orderBy(F.col("date").desc())
     tagged = (tagged.withColumn("_rn", F.row_number().over(w))
