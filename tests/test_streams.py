@@ -80,3 +80,44 @@ def test_refresh_twice_changes_nothing(spark):
     again = [tuple(r) for r in spark.read.parquet(f"{work}/features")
              .select(*streams.REFRESH_COLUMNS).collect()]
     assert_rows_close(again, first)
+
+
+def test_horizon_scoring_stream_scores_each_id_once(spark):
+    from tidecast.operators import features as feat
+    from tidecast.operators import pooled
+    from tidecast.operators.history import HISTORY_COLUMNS, latest_report
+    from tidecast.operators.series_models import BoosterConfig
+    from tidecast.plans import features as feature_jobs
+    from tidecast.streaming import horizon_stream as hs
+
+    where = data_dir("sf0.001")
+    model = pooled.fit_booster(feature_jobs.build_training_features(spark, where),
+                               BoosterConfig("T", 3, 2, 0.1, 1.0, 1.0))
+    raw = read_input(spark, where, "daily_sales")
+    stores = read_input(spark, where, "stores")
+    context = {
+        "codes": feat.fit_label_codes(latest_report(raw.select(*HISTORY_COLUMNS)), stores),
+        "tail": hs.history_tail(raw), "stores": stores,
+        "oil": read_input(spark, where, "oil_prices"),
+        "events": read_input(spark, where, "holiday_events"),
+        "traffic": read_input(spark, where, "store_traffic"),
+    }
+    requests = read_input(spark, where, "forecast_horizon")
+    feed = tempfile.mkdtemp(prefix="requests-")
+    ids = sorted(r["id"] for r in requests.select("id").collect())
+    half = ids[len(ids) // 2]
+    requests.filter(F.col("id") < half).write.parquet(os.path.join(feed, "part0"))
+    work = tempfile.mkdtemp(prefix="scoring-")
+    source = feed + "/part*/*.parquet"
+    hs.run_scoring(spark, source, context, model, f"{work}/out", f"{work}/ckpt")
+    # The rest arrives later, with a repeat of an already scored request.
+    requests.filter((F.col("id") >= half) | (F.col("id") == ids[0])).write.parquet(
+        os.path.join(feed, "part1"))
+    hs.run_scoring(spark, source, context, model, f"{work}/out", f"{work}/ckpt")
+    got = [tuple(r) for r in hs.scored_requests(spark, f"{work}/out").collect()]
+    batch = pooled.predict(model, feature_jobs.build_horizon_features(spark, where)).select(
+        "id", F.col("prediction").alias("sales"))
+    assert len(got) == len(ids)
+    assert_rows_close(got, [tuple(r) for r in batch.collect()])
+    written = spark.read.parquet(f"{work}/out").groupBy("id").count().filter("count > 1").count()
+    assert written == 0
