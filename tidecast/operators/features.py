@@ -280,18 +280,22 @@ def horizon_window_features(history: DataFrame, horizon: DataFrame, depth: int =
 
 def horizon_features(horizon: DataFrame, raw: DataFrame, stores: DataFrame, oil: DataFrame,
                      events: DataFrame, traffic: DataFrame,
-                     codes: DataFrame | None = None) -> DataFrame:
+                     codes: DataFrame | None = None,
+                     positions: DataFrame | None = None) -> DataFrame:
     """The 39-column scoring table: one row per horizon row.
 
     Label codes come from the current history (or are passed in); a horizon
-    label the history lacks fails the job.
+    label the history lacks fails the job.  ``positions``, when given, is the
+    full set of horizon rows known for the series (a superset of
+    ``horizon``): a row's step, and so its lag and rolling columns, is its
+    place among those rows rather than among ``horizon`` alone.
     """
     h = current_history(raw)
     if codes is None:
         codes = fit_label_codes(raw, stores)
     rows = _row_covariates(with_traffic(horizon, traffic), stores, oil, events)
     rows = apply_label_codes(rows, codes)
-    window_cols = horizon_window_features(h, horizon)
+    window_cols = horizon_window_features(h, horizon if positions is None else positions)
     return rows.join(window_cols, "id", "left").select(*HORIZON_COLUMNS)
 
 
