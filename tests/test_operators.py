@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from tidecast.operators import history as hist
 from tidecast.operators import learners
 from tidecast.operators.profile import sample_rows
 from tidecast.operators.splits import holdout_split
-from tidecast.operators.stats import exact_median, kth_smallest
+from tidecast.operators.stats import (exact_median, kth_smallest, order_statistics,
+                                      summary_with_median)
 
 D0 = dt.date(2024, 1, 1)
 
@@ -114,6 +116,24 @@ def test_kth_smallest_matches_numpy(spark):
     assert exact_median(df, "v") == float(np.median(values))
 
 
+def test_order_statistics_narrow_through_hot_values(spark):
+    # A third of the values share 0.0 and many share 1.5; a small final size
+    # forces several narrowing passes before the last sort.
+    rng = np.random.default_rng(7)
+    values = np.concatenate([rng.normal(size=4000).round(2), np.zeros(3000),
+                             np.full(1500, 1.5), [None] * 10])
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
+    s = np.sort(np.array([v for v in values if v is not None], dtype=float))
+    ranks = [0, 1, 3000, 4249, 4250, 6100, 8000, len(s) - 1, len(s)]
+    got = order_statistics(df, "v", ranks, final_rows=50)
+    assert got == {k: s[k] for k in ranks if k < len(s)}
+    assert kth_smallest(df, "v", 4250, final_rows=50) == s[4250]
+    stats = summary_with_median(df, "v")
+    assert stats["median"] == float(np.median(s))
+    assert math.isclose(stats["total"], float(s.sum()), rel_tol=1e-9)
+    assert stats["max"] == s[-1] and stats["min"] == s[0]
+
+
 def test_sample_rows_exact_and_repeatable(spark):
     df = _series(spark, list(range(500)))
     a = {r["id"] for r in sample_rows(df, 50, 42).collect()}

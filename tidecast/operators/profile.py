@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidecast.operators.stats import exact_median
+from tidecast.operators.stats import summary_with_median
 
 # Current history in SQL: per (date, store_nbr, family) the latest report.
 CURRENT_HISTORY_SQL = """
@@ -108,12 +108,11 @@ def null_counts(tables: dict[str, DataFrame], only_nonzero: bool = False) -> Dat
 
 
 def sales_summary(spark, h: DataFrame) -> DataFrame:
-    """Sum, per-row mean, exact median, max and min of sales."""
-    agg = h.agg(F.sum("sales").alias("total"), F.avg("sales").alias("mean"),
-                F.max("sales").alias("max"), F.min("sales").alias("min"))
-    median = exact_median(h, "sales")
-    return agg.select("total", "mean", F.lit(median).cast("double").alias("median"),
-                      "max", "min")
+    """Sum, per-row mean, exact median, max and min of sales (one row)."""
+    s = summary_with_median(h, "sales")
+    return spark.createDataFrame(
+        [tuple(s[k] for k in ("total", "mean", "median", "max", "min"))],
+        "total double, mean double, median double, max double, min double")
 
 
 SALES_SUMMARY_SQL = _with_h("""
