@@ -178,3 +178,39 @@ def test_learners_recover_planted_signal():
     yb = np.where(xb[:, 0] > 0, 10.0, 0.0)
     pb = learners.boost(xb[:700], yb[:700], xb[700:], trees=50)
     assert np.sqrt(np.mean((pb - yb[700:]) ** 2)) < 1.0
+
+
+def test_row_folds_match_positions_in_the_sorted_panel(spark):
+    from tidecast.operators.splits import row_folds, series_offsets
+
+    # Series of uneven lengths, one of a single row and one much longer than the rest.
+    lengths = {(1, "A"): 1, (1, "B"): 40, (2, "A"): 7, (3, "C"): 13, (3, "D"): 2,
+               (4, "A"): 25, (5, "E"): 3, (6, "B"): 9, (7, "A"): 11, (8, "F"): 5}
+    rows, rid = [], 0
+    for (store, fam), n in lengths.items():
+        for i in range(n):
+            rid += 1
+            rows.append((rid, D0 + dt.timedelta(days=i), store, fam, float(i), 0,
+                         dt.datetime(2024, 1, 1)))
+    df = spark.createDataFrame(rows, "id long, date date, store_nbr long, family string, "
+                                     "sales double, onpromotion int, recorded_at timestamp")
+    k = 3
+    ordered = sorted(rows, key=lambda r: (r[2], r[3], r[1]))
+    n, t = len(ordered), len(ordered) // (k + 1)
+    want = set()
+    for fold in range(1, k + 1):
+        first = n - (k - fold + 1) * t
+        for pos, r in enumerate(ordered):
+            if pos < first:
+                want.add((r[0], fold, "train"))
+            elif pos < first + t:
+                want.add((r[0], fold, "validate"))
+    got = {(r["id"], r["fold"], r["role"]) for r in row_folds(df, k, partitions=4).collect()}
+    assert got == want
+    sizes = spark.createDataFrame([(s, f, m) for (s, f), m in lengths.items()],
+                                  "store_nbr long, family string, _size long")
+    keys = sorted(lengths)
+    starts = {key: sum(lengths[j] for j in keys[:i]) for i, key in enumerate(keys)}
+    offsets = series_offsets(sizes, ["store_nbr", "family"], partitions=4).collect()
+    assert {(r["store_nbr"], r["family"]): r["_offset"] for r in offsets} == starts
+    assert {r["_n"] for r in offsets} == {n}

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.session import cut_lineage
 from tidecast.spec import HOLDOUT_SIZE, SERIES, PanelSpec
 
 
@@ -82,24 +83,53 @@ SELECT b.fold::INTEGER AS fold, d.date,
 FROM d, b WHERE d.date <= b.stop"""
 
 
-def row_folds(df: DataFrame, k: int = 3, spec: PanelSpec = SERIES) -> DataFrame:
+def series_offsets(sizes: DataFrame, keys, partitions: int | None = None) -> DataFrame:
+    """Add ``_offset`` (rows of all series ordered before this one) and ``_n`` (all rows).
+
+    ``sizes`` holds one row per series with its row count ``_size``.  The
+    series are range-partitioned by key, each partition numbers its own
+    series, and a table with one row per partition gives every partition
+    its starting offset, so no task sees more than one range of series.
+    The partitioned table is checkpointed once, so both of its readers see
+    the same partition of every series.  ``partitions`` fixes the number of
+    ranges (default: Spark's shuffle partitioning, which adaptive execution
+    may coalesce).
+    """
+    by_range = (sizes.repartitionByRange(partitions, *keys) if partitions
+                else sizes.repartitionByRange(*keys))
+    ranged = cut_lineage(by_range.withColumn("_part", F.spark_partition_id()))
+    inner = Window.partitionBy("_part").orderBy(*keys)
+    local = ranged.withColumn("_local", F.sum("_size").over(inner) - F.col("_size"))
+    parts = ranged.groupBy("_part").agg(F.sum("_size").alias("_part_size"))
+    starts = (parts
+              .withColumn("_start", F.sum("_part_size").over(
+                  Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+              .withColumn("_n", F.sum("_part_size").over(
+                  Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+              .select("_part", F.coalesce("_start", F.lit(0)).alias("_start"), "_n"))
+    # One row per partition of the sizes table: bounded by the partition count.
+    return (local.join(F.broadcast(starts), "_part")
+            .select(*keys, "_size", (F.col("_start") + F.col("_local")).alias("_offset"), "_n"))
+
+
+def row_folds(df: DataFrame, k: int = 3, spec: PanelSpec = SERIES,
+              partitions: int | None = None) -> DataFrame:
     """Folds by row position in the table sorted by series key and time.
 
     This cuts the panel between series rather than in time; it exists to
     reproduce position-based splits.  Positions come from per-series counts
-    (a small table) plus a row number inside each series, so no window
-    spans the whole panel.  Adds ``fold`` and ``role`` ('train'/'validate').
+    and their running offsets (:func:`series_offsets`) plus a row number
+    inside each series, so no window spans the whole panel.  Adds ``fold``
+    and ``role`` ('train'/'validate').
     """
-    sizes = df.groupBy(*spec.keys).agg(F.count(F.lit(1)).alias("_size"))
-    order = Window.partitionBy(F.lit(0)).orderBy(*spec.keys)
-    offsets = sizes.withColumn("_offset", F.sum("_size").over(order) - F.col("_size")) \
-        .withColumn("_n", F.sum("_size").over(Window.partitionBy(F.lit(0))))
-    w = Window.partitionBy(*spec.keys).orderBy(spec.time)
-    pos = df.join(offsets, list(spec.keys)).withColumn(
+    keys = list(spec.keys)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = series_offsets(sizes, keys, partitions)
+    w = Window.partitionBy(*keys).orderBy(spec.time)
+    pos = df.join(offsets, keys).withColumn(
         "_pos", F.col("_offset") + F.row_number().over(w) - 1)
     t = F.floor(F.col("_n") / (k + 1))
-    folds = pos.crossJoin(df.sparkSession.range(1, k + 1)
-                          .select(F.col("id").cast("int").alias("fold")))
+    folds = pos.withColumn("fold", F.explode(F.sequence(F.lit(1), F.lit(k))))
     first = F.col("_n") - (F.lit(k) - F.col("fold") + 1) * t
     role = (F.when(F.col("_pos") < first, F.lit("train"))
             .when(F.col("_pos") < first + t, F.lit("validate")))
