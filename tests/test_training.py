@@ -97,3 +97,25 @@ def test_arima_is_near_the_brute_force_optimum():
     sse, _ = learners._arma_sse(np.diff(y), p.ravel(), q.ravel())
     i = int(np.argmin(sse))
     assert abs(phi - p.ravel()[i]) <= 0.01 and abs(theta - q.ravel()[i]) <= 0.01
+
+
+def test_baseline_board_agrees_with_naive_selection(spark):
+    from tidecast.plans import models
+
+    where = data_dir("sf0.001")
+    board = models.backtest_baselines(spark, where).collect()
+    naive = backtest.naive_model_selection(spark, where).collect()
+    pick = {"mean", "last", "seasonal_naive"}
+    got = [(r["store_nbr"], r["family"], r["model"], r["rmse"], r["mae"], r["mape"])
+           for r in board if r["model"] in pick]
+    want = [(r["store_nbr"], r["family"], r["model"], r["rmse"], r["mae"], r["mape"])
+            for r in naive]
+    assert_rows_close(got, want, rel=1e-9)
+    by_series = {}
+    for r in board:
+        by_series.setdefault((r["store_nbr"], r["family"]), []).append(r)
+    for rows in by_series.values():
+        assert sorted(r["rank"] for r in rows) == list(range(1, len(rows) + 1))
+        ordered = sorted(rows, key=lambda r: r["rank"])
+        rmses = [round(r["rmse"], 9) for r in ordered if r["rmse"] is not None]
+        assert rmses == sorted(rmses)
