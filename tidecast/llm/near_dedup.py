@@ -164,8 +164,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         hubs *= HUB_GROWTH
         new = cut_lineage(_later_candidates(unsettled, pairs, hubs))
         pairs = pairs.union(new)
-        links = links.union(cut_lineage(_confirm(new, texts)))
-        found = connected_components(links, "node", "hub")
+        confirmed = cut_lineage(_confirm(new, texts))
+        if not confirmed.isEmpty():
+            links = links.union(confirmed)
+            found = connected_components(links, "node", "hub")
     placed = nodes.join(found, "node", "left").select(
         "set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     linked = sketches.filter(linkable).join(placed, ["set_a", "set_b"]).select(
