@@ -6,8 +6,12 @@ by optimal densification, and folds runs of four bins into 32 bucket keys.
 Documents with equal sets become one node at once.  In each bucket the nodes
 are compared with a few hubs only, so a bucket of n nodes gives n candidate
 edges, not n squared.  Each candidate is confirmed on the full shingle sets.
-Buckets whose nodes are still in different components afterwards get new hubs
-until none is left, so that no link between two nodes of a bucket is lost.
+
+Nodes of buckets that still hold several components afterwards go through an
+exact search, so that no link is lost where the hub was unlike the others.
+Similar sets must share one of their rarest shingles, however many documents
+have a common passage; nodes that do so are compared in the same way, with new
+hubs until no pair of different components is left in any bucket.
 """
 
 from __future__ import annotations
@@ -85,16 +89,18 @@ def _confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
               .join(texts.select(F.col("doc_id").alias("hub"), F.col("text").alias("b")), "hub")
               .select("node", "hub", "a", "b"))
 
-    def sets(texts: pa.Array) -> list[np.ndarray]:
-        return [shingle_set(words[lo:hi]) for _, words, offsets in word_blocks(texts)
-                for lo, hi in zip(offsets[:-1], offsets[1:], strict=True)]
+    def sets(ids: pa.Array, texts: pa.Array) -> list[np.ndarray]:
+        _, first, at = np.unique(ids.to_numpy(), return_index=True, return_inverse=True)
+        own = [shingle_set(words[lo:hi]) for _, words, offsets in word_blocks(texts.take(pa.array(first)))
+               for lo, hi in zip(offsets[:-1], offsets[1:], strict=True)]
+        return [own[i] for i in at]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 256):
                 b = whole.slice(start, 256)
                 alike = []
-                for x, y in zip(sets(b.column(2)), sets(b.column(3)), strict=True):
+                for x, y in zip(sets(b.column(0), b.column(2)), sets(b.column(1), b.column(3)), strict=True):
                     both = np.concatenate([x, y])
                     both.sort()
                     common = int((both[1:] == both[:-1]).sum())
@@ -114,6 +120,29 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").select("bucket", "node", "hub", "size")
 
 
+def _rare_shingle_buckets(texts: DataFrame) -> DataFrame:
+    """``(bucket, node, size)``: nodes that share one of their rarest shingles.
+
+    Sets with an overlap of 75 % share a shingle among the first quarter of
+    either, in any order that is the same for all; rarest first is the order
+    that keeps unlike documents apart.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for row, words, offsets in word_blocks(b.column(1)):
+                sets = [shingle_set(words[lo:hi]) for lo, hi in zip(offsets[:-1], offsets[1:], strict=True)]
+                nodes = np.repeat(b.column(0).slice(row, len(sets)).to_numpy(), [len(x) for x in sets])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "bucket"])
+
+    held = cut_lineage(texts.mapInArrow(run, "node long, bucket long"))
+    ordered = (held.join(held.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("node")
+               .agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("all")))
+    first = F.size("all") - F.ceil(F.size("all") * SIMILARITY_PERCENT / 100) + 1
+    return (ordered.select("node", F.explode(F.slice("all", F.lit(1), first.cast("int"))).alias("s"))
+            .filter("s.size > 1").select("s.bucket", "node", "s.size"))
+
+
 def _unsettled(crowded: DataFrame, found: DataFrame, hubs: int) -> DataFrame:
     """Nodes, with component and place, of buckets that may hold pairs not compared yet.
 
@@ -159,9 +188,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = cut_lineage(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     links = cut_lineage(_confirm(pairs, texts))
     found = connected_components(links, "node", "hub")
-    hubs = 1
+    doubtful = _unsettled(shared, found, 1).select(F.col("node").alias("doc_id")).distinct()
+    shared = cut_lineage(_rare_shingle_buckets(texts.join(doubtful, "doc_id", "left_semi")))
+    hubs = 0
     while not (unsettled := cut_lineage(_unsettled(shared, found, hubs))).isEmpty():
-        hubs *= HUB_GROWTH
+        hubs = max(1, hubs * HUB_GROWTH)
         new = cut_lineage(_later_candidates(unsettled, pairs, hubs))
         pairs = pairs.union(new)
         confirmed = cut_lineage(_confirm(new, texts))
