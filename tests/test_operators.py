@@ -125,9 +125,9 @@ def test_order_statistics_narrow_through_hot_values(spark):
     df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "v double")
     s = np.sort(np.array([v for v in values if v is not None], dtype=float))
     ranks = [0, 1, 3000, 4249, 4250, 6100, 8000, len(s) - 1, len(s)]
-    got = order_statistics(df, "v", ranks, final_rows=50)
+    got = order_statistics(df, "v", ranks)
     assert got == {k: s[k] for k in ranks if k < len(s)}
-    assert kth_smallest(df, "v", 4250, final_rows=50) == s[4250]
+    assert kth_smallest(df, "v", 4250) == s[4250]
     stats = summary_with_median(df, "v")
     assert stats["median"] == float(np.median(s))
     assert math.isclose(stats["total"], float(s.sum()), rel_tol=1e-9)

@@ -6,6 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def significant(col):
+    """The value to 12 significant digits, so that rounding noise of sums makes no order."""
+    col = F.col(col) if isinstance(col, str) else col
+    return F.when(col.isNotNull(), F.format_string("%.11e", col.cast("double")).try_cast("double"))
+
+
 def clip_nonnegative(c: Column | str) -> Column:
     """Floor a prediction at 0, keeping NULL (a failed forecast) visible."""
     c = F.col(c) if isinstance(c, str) else c

@@ -86,7 +86,7 @@ def validate_sales(raw: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFr
                         | F.col("store_nbr").isNull() | F.col("family").isNull()
                         | F.col("sales").isNull())
     reason = (F.when(required_missing, F.lit("missing_required"))
-              .when(F.length(F.trim(F.col("family"))) == 0, F.lit("empty_family"))
+              .when(~F.col("family").rlike(r"\S"), F.lit("empty_family"))
               .when(F.col("_known").isNull(), F.lit("unknown_store"))
               .when(F.col("_conflict").isNotNull(), F.lit("conflicting_id")))
     tagged = tagged.withColumn("reason", reason)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidecast.functions.metrics import significant
 from tidecast.operators.stats import summary_with_median
 
 # Current history in SQL: per (date, store_nbr, family) the latest report.
@@ -157,7 +158,7 @@ def sales_by_store_type(h: DataFrame, stores: DataFrame) -> DataFrame:
                             .select("store_nbr", "type"), "store_nbr", "inner")
              .groupBy("type").agg(F.sum("s").alias("total_sales")))
     everything = Window.partitionBy(F.lit(0))
-    ordered = Window.partitionBy(F.lit(0)).orderBy(F.col("total_sales").desc(), "type")
+    ordered = Window.partitionBy(F.lit(0)).orderBy(significant("total_sales").desc(), "type")
     return typed.select(
         "type", "total_sales",
         F.try_divide(F.col("total_sales") * 100.0,
@@ -232,7 +233,7 @@ GROUP BY h.date, p.dcoilwtico""")
 def pearson(x: str, y: str):
     """Sample Pearson correlation, NULL for fewer than two rows or zero variance."""
     den = F.stddev_samp(x) * F.stddev_samp(y)
-    return F.when(den > 0, F.covar_samp(x, y) / den)
+    return F.when(den > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(x, y) / den)))
 
 
 def oil_sales_correlation(h: DataFrame, oil: DataFrame) -> DataFrame:
@@ -270,8 +271,8 @@ def sales_quantiles_by_family(h: DataFrame, accuracy: int = 10_000) -> DataFrame
 def top_groups(h: DataFrame, by: str = "family", k: int = 10) -> DataFrame:
     """The k groups with the largest total sales; ties to the smaller key."""
     totals = h.groupBy(by).agg(F.sum("sales").alias("total_sales"))
-    top = totals.orderBy(F.col("total_sales").desc(), F.col(by)).limit(k)
-    w = Window.partitionBy(F.lit(0)).orderBy(F.col("total_sales").desc(), F.col(by))
+    top = totals.orderBy(significant("total_sales").desc(), F.col(by)).limit(k)
+    w = Window.partitionBy(F.lit(0)).orderBy(significant("total_sales").desc(), F.col(by))
     return top.select(by, "total_sales", F.row_number().over(w).alias("position"))
 
 

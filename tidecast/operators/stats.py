@@ -1,8 +1,7 @@
 """Exact order statistics over a column without gathering it in one place.
 
-``order_statistics`` narrows a value bracket with approximate quantiles
-until few enough candidates remain, then reads them with a bounded top-k.  Each
-pass is a partially aggregated scan, so the work stays distributed however
+``order_statistics`` narrows a value bracket with approximate quantiles until
+its ends are the values sought.  Each pass is a partially aggregated scan, so the work stays distributed however
 many rows there are or how many share one value.
 """
 
@@ -12,12 +11,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_FINAL_ROWS = 100_000
 _ACCURACY = 10_000
 
 
-def order_statistics(df: DataFrame, col: str, ranks, count: int | None = None,
-                     final_rows: int = _FINAL_ROWS) -> dict[int, float]:
+def order_statistics(df: DataFrame, col: str, ranks, count: int | None = None) -> dict[int, float]:
     """Values of the 0-based ``ranks`` among the non-null values of ``col``.
 
     All ranks share one bracket, so the two middle values of a median cost
@@ -39,10 +36,6 @@ def order_statistics(df: DataFrame, col: str, ranks, count: int | None = None,
             sub = sub.filter(F.col("v") > F.lit(lo))
         if hi is not None:
             sub = sub.filter(F.col("v") < F.lit(hi))
-        if m <= final_rows:
-            top = [r["v"] for r in sub.orderBy("v").limit(pending[-1] - below + 1).collect()]
-            found.update({k: top[k - below] for k in pending})
-            break
         r_min, r_max = pending[0] - below, pending[-1] - below
         q_lo, q_hi = max(0.0, r_min / m - margin), min(1.0, (r_max + 1) / m + margin)
         b = sub.agg(F.percentile_approx("v", [q_lo, q_hi], _ACCURACY).alias("b")).first()["b"]
@@ -71,10 +64,9 @@ def order_statistics(df: DataFrame, col: str, ranks, count: int | None = None,
     return found
 
 
-def kth_smallest(df: DataFrame, col: str, k: int,
-                 final_rows: int = _FINAL_ROWS) -> float | None:
+def kth_smallest(df: DataFrame, col: str, k: int) -> float | None:
     """The value of 0-based rank ``k`` among the non-null values of ``col``."""
-    return order_statistics(df, col, [k], final_rows=final_rows).get(k)
+    return order_statistics(df, col, [k]).get(k)
 
 
 def summary_with_median(df: DataFrame, col: str) -> dict:

@@ -92,13 +92,12 @@ def pooled_board(scored: DataFrame) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Pooled board of the naive models merged with their ensemble, ranked by rmse.
 
-    With ``out_path`` the board is also written there as headed CSV.
+    The board is written as headed CSV to ``out_path``, a new folder unless given.
     """
     scored = naive_scored(spark, data_dir)
     board = ev.merge_leaderboards(pooled_board(scored),
                                   pooled_board(fc.ensemble_mean(scored, NAIVE_MODELS)))
-    if out_path:
-        write_table(board, out_path, "csv")
+    write_table(board, out_path or fresh_path(spark, "leaderboard"), "csv")
     return board
 
 

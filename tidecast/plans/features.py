@@ -10,7 +10,8 @@ from tidecast.functions.calendar import calendar_columns
 from tidecast.operators import features as feat
 from tidecast.operators.history import HISTORY_COLUMNS, latest_report
 from tidecast.operators.profile import CURRENT_HISTORY_SQL
-from tidecast.plans.inputs import history, table
+from tidecast.plans.inputs import history, table, write_and_read
+from tidecast.session import fresh_path
 from tidecast.sources.tables import write_table
 from tidecast.spec import LINEAR_FEATURES
 
@@ -102,12 +103,9 @@ ROLLING_STATS_SQL = f"WITH h AS ({CURRENT_HISTORY_SQL})\n{feat.ROLLING_STATS_SQL
 
 
 def label_codes(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Codes fitted on the current history; with ``out_path`` written there for later jobs."""
+    """Codes fitted on the current history; written to ``out_path``, a new folder unless given."""
     codes = feat.fit_label_codes(history(spark, data_dir), table(spark, data_dir, "stores"))
-    if out_path:
-        write_table(codes, out_path)
-        return spark.read.parquet(out_path)
-    return codes
+    return write_and_read(codes, out_path, "label-codes")
 
 
 FIT_LABEL_CODES_SQL = (f"WITH h AS ({CURRENT_HISTORY_SQL})\n"
@@ -123,18 +121,24 @@ def encode_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "family_encoded", "city_encoded", "state_encoded", "type_encoded")
 
 
-def build_training_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.training_features(
+def build_training_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The training table; it and its label codes are written to ``out_dir``, a new folder unless given."""
+    out_dir = out_dir or fresh_path(spark, "training-features")
+    codes = label_codes(spark, data_dir, f"{out_dir}/label_codes")
+    rows = feat.training_features(
         table(spark, data_dir, "daily_sales"), table(spark, data_dir, "stores"),
         table(spark, data_dir, "oil_prices"), table(spark, data_dir, "holiday_events"),
-        table(spark, data_dir, "store_traffic"))
+        table(spark, data_dir, "store_traffic"), codes=codes)
+    return write_and_read(rows, f"{out_dir}/train", "train")
 
 
-def build_horizon_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.horizon_features(
+def build_horizon_features(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The scoring table, written to ``out_path``, a new folder unless given."""
+    rows = feat.horizon_features(
         table(spark, data_dir, "forecast_horizon"), table(spark, data_dir, "daily_sales"),
         table(spark, data_dir, "stores"), table(spark, data_dir, "oil_prices"),
         table(spark, data_dir, "holiday_events"), table(spark, data_dir, "store_traffic"))
+    return write_and_read(rows, out_path, "horizon-features")
 
 
 def write_feature_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import history as hist
 from tidecast.operators import profile as prof
-from tidecast.plans.inputs import history, table
-from tidecast.sources.tables import write_table
+from tidecast.plans.inputs import history, table, write_and_read
+from tidecast.session import fresh_path
 
 RAW_INPUTS = ("daily_sales", "forecast_horizon", "stores", "store_traffic", "oil_prices",
               "holiday_events")
@@ -19,22 +19,21 @@ def merge_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accepted feed rows, one per id; with ``out_dir``, accepted rows and the
-    quarantine (rows with a reason) are written there as tables."""
+    """Accepted feed rows, one per id.
+
+    They and the quarantine (rows with a reason) are written as tables to
+    ``out_dir``, a new folder unless given.
+    """
     raw, stores = table(spark, data_dir, "daily_sales"), table(spark, data_dir, "stores")
-    if out_dir:
-        hist.write_ingested(raw, stores, f"{out_dir}/accepted", f"{out_dir}/quarantine")
-        return spark.read.parquet(f"{out_dir}/accepted")
-    return hist.ingest_daily_sales(raw, stores)
+    out_dir = out_dir or fresh_path(spark, "ingested-sales")
+    hist.write_ingested(raw, stores, f"{out_dir}/accepted", f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/accepted")
 
 
 def load_store_traffic(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """One count per store and day; with ``out_path`` the table is written there."""
+    """One count per store and day; the table is written to ``out_path``, a new folder unless given."""
     counts = hist.load_store_traffic(table(spark, data_dir, "store_traffic"))
-    if out_path:
-        write_table(counts, out_path)
-        return spark.read.parquet(out_path)
-    return counts
+    return write_and_read(counts, out_path, "store-traffic")
 
 
 def sales_data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +122,9 @@ def select_series(spark: SparkSession, data_dir: str, store_nbr: int | None = No
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 100_000, seed: int = 42,
                 out_path: str | None = None) -> DataFrame:
-    """A repeatable exact-size sample; with ``out_path`` it is written there as a table."""
+    """A repeatable exact-size sample; written to ``out_path``, a new folder unless given."""
     sample = prof.sample_rows(history(spark, data_dir), n, seed)
-    if out_path:
-        write_table(sample, out_path)
-        return spark.read.parquet(out_path)
-    return sample
+    return write_and_read(sample, out_path, "sample")
 
 
 def drop_missing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
