@@ -11,7 +11,8 @@ Nodes of buckets that still hold several components afterwards go through an
 exact search, so that no link is lost where the hub was unlike the others.
 Similar sets must share one of their rarest shingles, however many documents
 have a common passage; nodes that do so are compared in the same way, with new
-hubs until no pair of different components is left in any bucket.
+hubs until no pair of different components is left in any bucket.  Pairs whose
+sets have too many shingles of their own to be similar are left out unseen.
 """
 
 from __future__ import annotations
@@ -120,12 +121,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return buckets.join(shared, "bucket").select("bucket", "node", "hub", "size")
 
 
-def _rare_shingle_buckets(texts: DataFrame) -> DataFrame:
-    """``(bucket, node, size)``: nodes that share one of their rarest shingles.
+def _rare_shingle_buckets(texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``(bucket, node, size, total, known)``: nodes that share one of their rarest shingles.
 
     Sets with an overlap of 75 % share a shingle among the first quarter of
     either, in any order that is the same for all; rarest first is the order
-    that keeps unlike documents apart.
+    that keeps unlike documents apart.  Shingles that only one
+    component has can't link it to another and count as the rarest.  ``total``
+    is the size of the node's set, ``known`` how many others of its shingles are.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -136,11 +139,15 @@ def _rare_shingle_buckets(texts: DataFrame) -> DataFrame:
                     [pa.array(nodes), pa.array(np.concatenate(sets).view(np.int64))], ["node", "bucket"])
 
     held = cut_lineage(texts.mapInArrow(run, "node long, bucket long"))
-    ordered = (held.join(held.groupBy("bucket").agg(F.count("*").alias("size")), "bucket").groupBy("node")
+    sizes = held.join(found, "node").groupBy("bucket").agg(
+        F.when(F.min("component") < F.max("component"), F.count("*")).otherwise(1).alias("size"))
+    ordered = (held.join(sizes, "bucket").groupBy("node")
                .agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("all")))
     first = F.size("all") - F.ceil(F.size("all") * SIMILARITY_PERCENT / 100) + 1
-    return (ordered.select("node", F.explode(F.slice("all", F.lit(1), first.cast("int"))).alias("s"))
-            .filter("s.size > 1").select("s.bucket", "node", "s.size"))
+    return (ordered.select("node", F.size("all").alias("total"),
+                           F.size(F.filter("all", lambda s: s["size"] > 1)).alias("known"),
+                           F.explode(F.slice("all", F.lit(1), first.cast("int"))).alias("s"))
+            .filter("s.size > 1").select("s.bucket", "node", "s.size", "total", "known"))
 
 
 def _unsettled(crowded: DataFrame, found: DataFrame, hubs: int) -> DataFrame:
@@ -149,8 +156,7 @@ def _unsettled(crowded: DataFrame, found: DataFrame, hubs: int) -> DataFrame:
     The first ``hubs`` nodes of each bucket have been compared with all others,
     so only larger buckets with several components are left.
     """
-    placed = (crowded.filter(F.col("size") > hubs + 1).join(found, "node", "left")
-              .select("bucket", "node", F.coalesce("component", "node").alias("component")))
+    placed = crowded.filter(F.col("size") > hubs + 1).join(found, "node")
     mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
              .filter("a < b").select("bucket"))
     return placed.join(mixed, "bucket").withColumn(
@@ -158,15 +164,30 @@ def _unsettled(crowded: DataFrame, found: DataFrame, hubs: int) -> DataFrame:
 
 
 def _later_candidates(open_buckets: DataFrame, done: DataFrame, hubs: int) -> DataFrame:
-    """Pairs of a bucket's first ``hubs`` nodes with later ones of other components."""
+    """Pairs of a bucket's first ``hubs`` nodes with later ones of other components.
+
+    Two sets have at most the smaller ``known`` in common, which must be enough
+    for their sizes.
+    """
     heads = open_buckets.filter(F.col("place") <= hubs).select(
         "bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
-        F.col("place").alias("hub_place"))
+        F.col("place").alias("hub_place"), F.col("total").alias("hub_total"), F.col("known").alias("hub_known"))
+    enough = (F.least("known", "hub_known") * (100 + SIMILARITY_PERCENT)
+              >= (F.col("total") + F.col("hub_total")) * SIMILARITY_PERCENT)
     return (open_buckets.join(heads, "bucket")
-            .filter("place > hub_place and component != hub_component")
+            .filter(F.expr("place > hub_place and component != hub_component") & enough)
             .select("node", "hub").distinct().join(done, ["node", "hub"], "left_anti"))
 
 
+def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``(node, component)`` of ``found`` after components with a link between them become one."""
+    ends = (links.join(found, "node").select("hub", F.col("component").alias("a"))
+            .join(found.select(F.col("node").alias("hub"), F.col("component").alias("b")), "hub"))
+    moved = connected_components(ends.select("a", "b").distinct(), "a", "b").toDF("component", "to")
+    return cut_lineage(found.join(moved, "component", "left").select(
+        "node", F.coalesce("to", "component").alias("component")))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """The near-duplicate component of every document.
 
@@ -186,10 +207,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = cut_lineage(shared.filter("node != hub").select("node", "hub").distinct())
     needed = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = cut_lineage(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    links = cut_lineage(_confirm(pairs, texts))
-    found = connected_components(links, "node", "hub")
+    found = _joined(nodes.select("node", F.col("node").alias("component")), cut_lineage(_confirm(pairs, texts)))
     doubtful = _unsettled(shared, found, 1).select(F.col("node").alias("doc_id")).distinct()
-    shared = cut_lineage(_rare_shingle_buckets(texts.join(doubtful, "doc_id", "left_semi")))
+    shared = cut_lineage(_rare_shingle_buckets(texts.join(doubtful, "doc_id", "left_semi"), found))
     hubs = 0
     while not (unsettled := cut_lineage(_unsettled(shared, found, hubs))).isEmpty():
         hubs = max(1, hubs * HUB_GROWTH)
@@ -197,10 +217,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         pairs = pairs.union(new)
         confirmed = cut_lineage(_confirm(new, texts))
         if not confirmed.isEmpty():
-            links = links.union(confirmed)
-            found = connected_components(links, "node", "hub")
-    placed = nodes.join(found, "node", "left").select(
-        "set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
+            found = _joined(found, confirmed)
+    placed = nodes.join(found, "node").select("set_a", "set_b", F.col("component").alias("component_id"))
     linked = sketches.filter(linkable).join(placed, ["set_a", "set_b"]).select(
         "doc_id", "n_shingles", "component_id")
     alone = sketches.filter(~linkable).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
