@@ -73,7 +73,7 @@ def validate_sales(raw: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFr
     differ in any column.  Exact repeats count once.  Returns
     ``(accepted, quarantine)``; accepted has one row per id.
     """
-    cols = HISTORY_COLUMNS
+    cols = ["id", "date", "store_nbr", "family", "sales", "onpromotion", "recorded_at"]
     distinct_rows = raw.select(*cols).distinct()
     # An id with more than one distinct row conflicts with itself.
     conflicts = (distinct_rows.filter(F.col("id").isNotNull())
@@ -95,13 +95,6 @@ def validate_sales(raw: DataFrame, stores: DataFrame) -> tuple[DataFrame, DataFr
     return accepted, quarantine
 
 
-def ingest_daily_sales(raw: DataFrame, stores: DataFrame) -> DataFrame:
-    """Accepted rows of the raw feed, one per id (see :func:`validate_sales`)."""
-    accepted, _ = validate_sales(raw, stores)
-    return accepted.select("id", "date", "store_nbr", "family", "sales", "onpromotion",
-                           "recorded_at")
-
-
 def sales_quality_report(raw: DataFrame) -> DataFrame:
     """One row counting repeats, superseded reports, late rows and gaps in the feed.
 
