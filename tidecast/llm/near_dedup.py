@@ -11,8 +11,8 @@ Nodes of buckets that still hold several components afterwards go through an
 exact search, so that no link is lost where the hub was unlike the others.
 Similar sets must share one of their rarest shingles, however many documents
 have a common passage; nodes that do so are compared in the same way, with new
-hubs until no pair of different components is left in any bucket.  Pairs whose
-sets have too many shingles of their own to be similar are left out unseen.
+hubs until no pair of different components is left in any bucket.  Pairs that
+first meet in a shingle too late in their orders to be similar are left out unseen.
 """
 
 from __future__ import annotations
@@ -21,18 +21,20 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.components import connected_components
-from tidecast.llm.frames import free_name, id_and_text
+from tidecast.llm.frames import free_name, id_and_text, uniform
 from tidecast.llm.words import mix, shingle_set, window_hashes, word_blocks
 from tidecast.session import cut_lineage
 
 SIMILARITY_PERCENT = 75
 BINS = 128
 BAND_BINS = 4
-HUB_GROWTH = 16
+FIRST_HUBS = 16
+HUB_GROWTH = 64
+_SEED = 2
 
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
 #: For each bin, the order in which it looks for a bin to borrow from when empty.
@@ -122,13 +124,14 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_buckets(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """``(bucket, node, size, total, known)``: nodes that share one of their rarest shingles.
+    """``(bucket, node, size, total, rest, leads)``: nodes that share one of their rarest shingles.
 
     Sets with an overlap of 75 % share a shingle among the first quarter of
     either, in any order that is the same for all; rarest first is the order
     that keeps unlike documents apart.  Shingles that only one
     component has can't link it to another and count as the rarest.  ``total``
-    is the size of the node's set, ``known`` how many others of its shingles are.
+    is the size of the node's set, ``rest`` how many of it are left from this
+    shingle on; the node ``leads`` if that is enough for a set as large as its own.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -144,39 +147,44 @@ def _rare_shingle_buckets(texts: DataFrame, found: DataFrame) -> DataFrame:
     ordered = (held.join(sizes, "bucket").groupBy("node")
                .agg(F.sort_array(F.collect_list(F.struct("size", "bucket"))).alias("all")))
     first = F.size("all") - F.ceil(F.size("all") * SIMILARITY_PERCENT / 100) + 1
+    leads = F.col("rest") * (100 + SIMILARITY_PERCENT) >= F.col("total") * 2 * SIMILARITY_PERCENT
     return (ordered.select("node", F.size("all").alias("total"),
-                           F.size(F.filter("all", lambda s: s["size"] > 1)).alias("known"),
-                           F.explode(F.slice("all", F.lit(1), first.cast("int"))).alias("s"))
-            .filter("s.size > 1").select("s.bucket", "node", "s.size", "total", "known"))
+                           F.posexplode(F.slice("all", F.lit(1), first.cast("int"))).alias("nth", "s"))
+            .filter("s.size > 1")
+            .select("s.bucket", "node", "s.size", "total", (F.col("total") - F.col("nth")).alias("rest"))
+            .withColumn("leads", leads))
 
 
 def _unsettled(crowded: DataFrame, found: DataFrame, hubs: int) -> DataFrame:
     """Nodes, with component and place, of buckets that may hold pairs not compared yet.
 
-    The first ``hubs`` nodes of each bucket have been compared with all others,
-    so only larger buckets with several components are left.
+    Buckets of up to ``hubs`` nodes have been compared in full, so only larger
+    ones with several components and a node that leads are left.  ``place`` lies
+    between 0 and the bucket's size, in an order by hash that needs no sorting.
     """
-    placed = crowded.filter(F.col("size") > hubs + 1).join(found, "node")
-    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-             .filter("a < b").select("bucket"))
-    return placed.join(mixed, "bucket").withColumn(
-        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("node")))
+    placed = crowded.filter(F.col("size") > hubs).join(found, "node")
+    mixed = (placed.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"),
+                                           F.bool_or("leads").alias("led"))
+             .filter("a < b and led").select("bucket"))
+    return placed.join(mixed, "bucket").withColumn("place", uniform("node", "bucket", seed=_SEED) * F.col("size"))
 
 
 def _later_candidates(open_buckets: DataFrame, done: DataFrame, hubs: int) -> DataFrame:
-    """Pairs of a bucket's first ``hubs`` nodes with later ones of other components.
+    """Pairs of a bucket's first ``hubs`` places with the larger sets of other components.
 
-    Two sets have at most the smaller ``known`` in common, which must be enough
-    for their sizes.
+    Two sets have nothing in common before the first shingle they share, so the
+    smaller ``rest`` there must be enough for their sizes.  The smaller set of a
+    similar pair always leads.
     """
-    heads = open_buckets.filter(F.col("place") <= hubs).select(
+    heads = open_buckets.filter((F.col("place") <= hubs) & F.col("leads")).select(
         "bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
-        F.col("place").alias("hub_place"), F.col("total").alias("hub_total"), F.col("known").alias("hub_known"))
-    enough = (F.least("known", "hub_known") * (100 + SIMILARITY_PERCENT)
+        F.col("total").alias("hub_total"), F.col("rest").alias("hub_rest"))
+    enough = (F.least("rest", "hub_rest") * (100 + SIMILARITY_PERCENT)
               >= (F.col("total") + F.col("hub_total")) * SIMILARITY_PERCENT)
-    return (open_buckets.join(heads, "bucket")
-            .filter(F.expr("place > hub_place and component != hub_component") & enough)
-            .select("node", "hub").distinct().join(done, ["node", "hub"], "left_anti"))
+    larger = F.expr("(total, node) > (hub_total, hub) and component != hub_component")
+    return (open_buckets.join(heads, "bucket").filter(larger & enough)
+            .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
+            .distinct().join(done, ["node", "hub"], "left_anti"))
 
 
 def _joined(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -208,11 +216,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     needed = shared.select(F.col("node").alias("doc_id")).distinct()
     texts = cut_lineage(docs.join(needed, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
     found = _joined(nodes.select("node", F.col("node").alias("component")), cut_lineage(_confirm(pairs, texts)))
-    doubtful = _unsettled(shared, found, 1).select(F.col("node").alias("doc_id")).distinct()
+    doubtful = (_unsettled(shared.withColumn("leads", F.lit(True)), found, 2)
+                .select(F.col("node").alias("doc_id")).distinct())
     shared = cut_lineage(_rare_shingle_buckets(texts.join(doubtful, "doc_id", "left_semi"), found))
     hubs = 0
     while not (unsettled := cut_lineage(_unsettled(shared, found, hubs))).isEmpty():
-        hubs = max(1, hubs * HUB_GROWTH)
+        hubs = max(FIRST_HUBS, hubs * HUB_GROWTH)
         new = cut_lineage(_later_candidates(unsettled, pairs, hubs))
         pairs = pairs.union(new)
         confirmed = cut_lineage(_confirm(new, texts))
