@@ -9,6 +9,7 @@ import tempfile
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from tidecast.operators import learners, pooled
 from tidecast.operators import series_models as sm
 from tidecast.operators.series_models import BoosterConfig
 from tidecast.plans import backtest, features, training
-from tidecast.sources.tables import read_predictions, write_predictions
+from tidecast.sources.tables import read_if_written, read_predictions, write_predictions
 
 TINY = (BoosterConfig("A", 3, 2, 0.1, 0.8, 0.8), BoosterConfig("B", 4, 3, 0.2, 1.0, 1.0, 0.5, 2.0))
 
@@ -119,3 +120,19 @@ def test_baseline_board_agrees_with_naive_selection(spark):
         ordered = sorted(rows, key=lambda r: r["rank"])
         rmses = [round(r["rmse"], 9) for r in ordered if r["rmse"] is not None]
         assert rmses == sorted(rmses)
+
+
+def test_standardized_rows_of_a_series_without_training_rows_are_null(spark):
+    rows = spark.createDataFrame([(1, 1, "A", "train", 2.0), (2, 1, "A", "train", 4.0), (3, 2, "A", "test", 5.0)],
+                                 "id long, store_nbr long, family string, split string, sales double")
+    got = {r["id"]: (r["value"], r["z"], r["mean"], r["scale"])
+           for r in sm.standardized_long(rows, ("sales",)).collect()}
+    assert got == {1: (2.0, -1.0, 3.0, 1.0), 2: (4.0, 1.0, 3.0, 1.0), 3: (5.0, None, None, None)}
+
+
+def test_only_a_missing_table_counts_as_not_written(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        read_if_written(spark, str(tmp_path / "broken"))

@@ -8,6 +8,7 @@ files delivered as text with a header.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -99,3 +100,16 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     schema = _schema(("model", StringType()), ("id", LongType()), ("sales", DoubleType()))
     df = spark.read.option("header", True).csv(path)
     return _bind(df, schema)
+
+
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if no write to it has finished yet.
+
+    Any other failure to read is raised.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
