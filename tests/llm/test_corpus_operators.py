@@ -220,6 +220,23 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text.main_text("") == "" and main_text.main_text("plain text") == "plain text"
 
 
+RIVER = ["The river rose over night and the lower town was flooded, so the school stayed closed.",
+         "By noon the water had gone back, and people began to clean their houses and shops."]
+AROUND = ("<div>" + "".join(f"<a href=/{i}>Story number {i}</a> " for i in range(8)) + "</div>",
+          "<div><p>Buy new boots today! <a href=/b>Order here</a></p></div><div>All rights reserved by the owner.</div>")
+
+
+@pytest.mark.parametrize("frame", ["<body>{}</body>", "<body><div>{}</div></body>"])
+@pytest.mark.parametrize("body, lines", [
+    ("<div><h1>Flood</h1><p>{}</p><p>{}</p></div>", ["Flood", *RIVER]),
+    ("<h1>Flood</h1><div><p>{}</p><p>{}</p><p>Yes.</p></div>", ["Flood", *RIVER, "Yes."]),
+    ("<div><h1>Flood</h1><div><h2>A</h2><p>{0}</p><p>{1}</p></div><div><h2>B</h2><p>{0}</p><p>{1}</p></div>"
+     "<div><h2>C</h2><p>Dry.</p></div></div>", ["Flood", "A", *RIVER, "B", *RIVER, "C", "Dry."])])
+def test_main_text_without_an_article_leaves_out_plain_blocks_around_it(frame, body, lines):
+    page = frame.format(AROUND[0] + body.format(*RIVER) + AROUND[1])
+    assert main_text.main_text(page).split("\n") == lines
+
+
 def test_pipeline_runs_on_odd_tables(spark):
     out = corpus_pipeline.run(spark, data_dir("odd"))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]

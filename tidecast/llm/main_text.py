@@ -2,10 +2,14 @@
 
 For every element of a page's tree, the density is its characters per tag,
 lowered by the share of characters and tags that belong to links.  The element
-whose children have the largest sum of densities is the core of the page.  The
-smallest density between it and the body is the least that an element needs to
-be part of the main text's subtree, so the subtree grows upwards as long as what
-it would take in is dense enough.  Menus, notices, forms and the like are left
+whose text and children have the largest sum of densities is the core of the
+page; if one part of it holds most of its text, that part is.  An article around
+the core is the main text as a whole.  Without one, the tree is searched from the
+body down to the core, and what lies beside that path is left out, except
+headings and paragraphs, and further sections where the text is spread over
+several.  Sections need a heading or the smallest density found on the path; lists
+of links stay out.  A single section much smaller than the core can't be told from a
+notice and is left out too.  Menus, notices, forms and the like are left
 out by their tags, roles and class names before anything is measured.
 """
 
@@ -33,6 +37,10 @@ _LEFT_OUT_NAMES = set(
     "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
+_PARTS = set("center div form main section".split())
+_FRAMES = _PARTS | set("article body html table tbody td th tr".split())
+_TEXTS = _BLOCK - _FRAMES
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ROOTS = set("article body div section table ul ol dl main blockquote".split())
 
 
@@ -92,59 +100,107 @@ class _Page(HTMLParser):
             self.pieces.append((self.open[-1], data))
 
 
-def _densities(page: _Page) -> tuple[list[float], list[float]]:
-    """Each element's composite density and the sum of its children's."""
+class _Measures:
+    """Per element: characters, those in links, composite density, and the sum of densities of its text and children."""
+
+    def __init__(self, page: _Page) -> None:
+        n = len(page.tags)
+        chars, linked, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
+        in_link = [False] * n
+        for i in range(1, n):
+            in_link[i] = page.tags[i] == "a" or in_link[page.parents[i]]
+        for i, text in page.pieces:
+            if text and not page.out[i]:
+                size = len("".join(text.split()))
+                chars[i] += size
+                linked[i] += size * in_link[i]
+        own = [c - lc for c, lc in zip(chars, linked)]
+        blocks, headings = [0] * n, [0] * n
+        for i in range(n - 1, 0, -1):
+            if not page.out[i]:
+                up = page.parents[i]
+                chars[up] += chars[i]
+                linked[up] += linked[i]
+                tags[up] += tags[i] + 1
+                links[up] += links[i] + in_link[i]
+                blocks[up] += blocks[i] + (chars[i] > 0 and page.tags[i] in _TEXTS)
+                headings[up] += headings[i] + (chars[i] > 0 and page.tags[i] in _HEADINGS)
+        share = linked[0] / max(chars[0], 1)
+
+        def composite(c: int, lc: int, t: int, lt: int) -> float:
+            base = math.log(c / max(c - lc, 1) * lc + share * c + math.e)
+            return c / t * max(math.log(c / max(lc, 1) * t / max(lt, 1)), 0.0) / base
+
+        density, total = [0.0] * n, [0.0] * n
+        for i in range(n - 1, -1, -1):
+            if chars[i] and not page.out[i]:
+                density[i] = composite(chars[i], linked[i], max(tags[i], 1), links[i])
+                if own[i]:
+                    total[i] += composite(own[i], 0, 1, 0)
+            if i:
+                total[page.parents[i]] += density[i]
+        self.chars, self.linked, self.blocks, self.headings = chars, linked, blocks, headings
+        self.density, self.total = density, total
+
+    def plain(self, i: int) -> int:
+        return self.chars[i] - self.linked[i]
+
+    def is_links(self, i: int) -> bool:
+        return 2 * self.linked[i] > self.chars[i]
+
+
+def _main_elements(page: _Page) -> list[bool]:
+    """Whether each element belongs to the main text."""
     n = len(page.tags)
-    chars, linked, tags, links = [0] * n, [0] * n, [0] * n, [0] * n
-    in_link = [False] * n
+    m = _Measures(page)
+    children: list[list[int]] = [[] for _ in range(n)]
     for i in range(1, n):
-        in_link[i] = page.tags[i] == "a" or in_link[page.parents[i]]
-    for i, text in page.pieces:
-        if text:
-            size = len("".join(text.split()))
-            chars[i] += size
-            linked[i] += size * in_link[i]
-    for i in range(n - 1, 0, -1):
         if not page.out[i]:
-            up = page.parents[i]
-            chars[up] += chars[i]
-            linked[up] += linked[i]
-            tags[up] += tags[i] + 1
-            links[up] += links[i] + in_link[i]
-    share = linked[0] / max(chars[0], 1)
-    density, total = [0.0] * n, [0.0] * n
-    for i in range(n - 1, -1, -1):
-        if chars[i] and not page.out[i]:
-            c, lc, t, lt = chars[i], linked[i], max(tags[i], 1), links[i]
-            base = math.log(c / max(c - lc, 1) * lc + share * c + math.e)
-            density[i] = c / t * max(math.log(c / max(lc, 1) * t / max(lt, 1)), 0.0) / base
-        if i:
-            total[page.parents[i]] += density[i]
-    return density, total
+            children[page.parents[i]].append(i)
+    core = max((i for i in range(n) if page.tags[i] in _FRAMES), key=lambda i: (m.total[i], -i))
+    while part := next((c for c in children[core] if page.tags[c] in _PARTS | {"article", "body"}
+                        and 2 * m.plain(c) > m.plain(core)), 0):
+        core = part
+    path = [core]
+    while path[-1]:
+        path.append(page.parents[path[-1]])
+    inside = [False] * n
+    article = next((i for i in path if page.tags[i] == "article"), None)
+    if article is not None:
+        inside[article] = True
+    else:
+        least = min((m.density[i] for i in path if page.tags[i] != "html"), default=0.0)
+
+        def beside(up: int, below: int | None) -> list[int]:
+            texts = [c for c in children[up] if c != below and not m.is_links(c)]
+            frames = [c for c in texts if page.tags[c] in _FRAMES]
+            if below is None and 2 * sum(map(m.plain, frames)) > m.plain(up):
+                return texts
+            spread = any(m.blocks[c] > 1 and m.density[c] >= least and 4 * m.total[c] >= m.total[core] for c in frames)
+            return [c for c in texts if page.tags[c] not in _FRAMES or spread and (
+                m.headings[c] or m.blocks[c] and m.density[c] >= least)]
+
+        for below, up in zip(path, path[1:]):
+            for c in beside(up, below):
+                inside[c] = True
+        for c in beside(core, None) if page.tags[core] in ("html", "body") else children[core]:
+            inside[c] = True
+    for i in range(1, n):
+        inside[i] = not page.out[i] and (inside[i] or inside[page.parents[i]])
+    for i in path if article is None else ():
+        inside[i] = True
+    return inside
 
 
 def main_text(html: str) -> str:
     """Blocks of the main text in page order, one per line; empty if there is none."""
     page = _Page(html)
-    density, total = _densities(page)
-    core = max(range(len(total)), key=lambda i: (total[i], -i))
-    if not total[core]:
-        core = 0
-    path = [core]
-    while path[-1]:
-        path.append(page.parents[path[-1]])
-    least = min((density[i] for i in path if page.tags[i] != "html"), default=0.0)
-    root = core
-    while root and page.tags[root] != "article" and density[page.parents[root]] >= least:
-        root = page.parents[root]
-    inside = [i == root for i in range(len(page.tags))]
-    for i in range(root + 1, len(inside)):
-        inside[i] = inside[i] or inside[page.parents[i]]
+    inside = _main_elements(page)
     blocks: list[list[str]] = [[]]
     for i, text in page.pieces:
         if text is None:
             blocks.append([])
-        elif inside[i] and not page.out[i]:
+        elif inside[i]:
             blocks[-1].append(text)
     lines = (" ".join("".join(b).split()) for b in blocks if b)
     return "\n".join(line for line in lines if line)
