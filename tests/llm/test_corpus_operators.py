@@ -237,6 +237,26 @@ def test_main_text_without_an_article_leaves_out_plain_blocks_around_it(frame, b
     assert main_text.main_text(page).split("\n") == lines
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content has-sidebar"><article>{}</article><div class=sidebar><p>Most read today</div></div>',
+    '<div class="elementor-widget-text-editor">{}</div><div class=cookie-notice><p>We use cookies</div>',
+    '<form action=/page>{}</form><form><p>Your mail address</form>'])
+def test_main_text_is_kept_under_names_of_what_surrounds_it(page):
+    text = f'<h1>Flood</h1><p>{RIVER[0]}</p><h2 id="related-work">Before</h2><p>{RIVER[1]}</p>'
+    assert main_text.main_text(f"<body>{page.format(text)}</body>").split("\n") == [
+        "Flood", RIVER[0], "Before", RIVER[1]]
+
+
+def test_main_text_in_many_parts_of_one_name_is_kept_and_long_comments_are_not():
+    parts = "".join(f"<div class=widget>{x}</div>" for x in ("<h1>Flood</h1>", *(f"<p>{r}</p>" for r in RIVER)))
+    assert main_text.main_text(f"<body><div>{parts}</div></body>").split("\n") == ["Flood", *RIVER]
+    comments = "".join(f"<p>{r}</p>" for r in RIVER * 2)
+    page = f"<body><div><h1>Flood</h1><p>{RIVER[0]}</p></div><div class=comments>{comments}</div></body>"
+    assert main_text.main_text(page).split("\n") == ["Flood", RIVER[0]]
+    page = f"<body><div class=ad>{RIVER[0]}</div><article><p>Dry.</article></body>"
+    assert main_text.main_text(page) == "Dry."
+
+
 def test_pipeline_runs_on_odd_tables(spark):
     out = corpus_pipeline.run(spark, data_dir("odd"))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]

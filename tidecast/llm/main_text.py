@@ -9,8 +9,11 @@ body down to the core, and what lies beside that path is left out, except
 headings and paragraphs, and further sections where the text is spread over
 several.  Sections need a heading or the smallest density found on the path; lists
 of links stay out.  A single section much smaller than the core can't be told from a
-notice and is left out too.  Menus, notices, forms and the like are left
-out by their tags, roles and class names before anything is measured.
+notice and is left out too.
+
+Menus, notices, forms and the like are left out by their tags, roles and class
+names before anything is measured.  A name or role, or a form, says nothing
+where it is on a heading or on most of the page's text.
 """
 
 from __future__ import annotations
@@ -28,13 +31,15 @@ _VOID = set("area base br col embed hr img input link meta source track wbr".spl
 _BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption "
              "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table "
              "tbody td tfoot th thead tr ul".split())
-_LEFT_OUT = set("aside button dialog footer form head iframe menu nav noscript object option script select "
+_LEFT_OUT = set("aside button dialog footer head iframe menu nav noscript object option script select "
                 "style svg template textarea title".split())
 _LEFT_OUT_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _LEFT_OUT_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related "
     "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Sections with these names are often longer than the main text.
+_LONG_NAMES = set("comment comments consent cookie cookies disqus replies reply respond".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
            "th": {"td", "th"}, "option": {"option"}}
 _PARTS = set("center div form main section".split())
@@ -52,17 +57,69 @@ class _Page(HTMLParser):
         self.tags, self.parents, self.out = ["html"], [0], [False]
         self.open = [0]
         self.pieces: list[tuple[int, str | None]] = []
+        self.names: dict[int, set[str]] = {}
         self.feed(html)
         self.close()
+        self._leave_out_by_name()
+
+    def _is_left_out(self, tag: str) -> bool:
+        return tag in _LEFT_OUT or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open)
 
-    def _is_left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in _LEFT_OUT or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open):
-            return True
-        if tag in ("html", "body", "article", "main"):
-            return False
+    def _telling_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Names, roles and the tag ``form`` that mark an element as something beside the main text."""
+        if tag in _HEADINGS or tag in ("html", "body", "article", "main"):
+            return set()
         given = {k: (v or "").lower() for k, v in attrs}
-        names = re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}")
-        return given.get("role", "") in _LEFT_OUT_ROLES or not _LEFT_OUT_NAMES.isdisjoint(names)
+        names = _LEFT_OUT_NAMES.intersection(re.split(r"[^a-z]+", f"{given.get('class', '')} {given.get('id', '')}"))
+        return names | _LEFT_OUT_ROLES.intersection([given.get("role", "")]) | {"form"}.intersection([tag])
+
+    def _leave_out_by_name(self) -> None:
+        """Leave out elements by name, unless they, or all with that name together, hold most of the text.
+
+        What lies beside the page's first article, or else its ``main``, is left out however long it is.
+        """
+        if not self.names:
+            return
+        n = len(self.tags)
+        size, titles, in_link = [0] * n, [0] * n, [False] * n
+        for i in range(1, n):
+            in_link[i] = self.tags[i] == "a" or in_link[self.parents[i]]
+            titles[i] = int(self.tags[i] == "h1")
+        for i, text in self.pieces:
+            if text and not in_link[i]:
+                size[i] += len("".join(text.split()))
+        for i in range(n - 1, 0, -1):
+            size[self.parents[i]] += size[i]
+            titles[self.parents[i]] += titles[i]
+
+        main = next((i for tag in ("article", "main") for i in range(n)
+                     if self.tags[i] == tag and size[i] and not self.out[i]), 0)
+        near = [i == main for i in range(n)]
+        for i in range(main + 1, n):
+            near[i] = near[self.parents[i]]
+        while main:
+            main = self.parents[main]
+            near[main] = True
+
+        def is_most(chars: int, name: str, titled: int) -> bool:
+            return chars > size[0] * (0.9 if name in _LONG_NAMES and not titled else 0.5)
+
+        telling = {i: names for i, names in self.names.items()
+                   if not near[i] or not all(is_most(size[i], name, titles[i]) for name in names)}
+        held: dict[str, list[int]] = {}
+        above: list[frozenset[str]] = [frozenset()] * n
+        for i in range(1, n):
+            above[i] = above[self.parents[i]]
+            if i in telling:
+                for name in telling[i] - above[i] if near[i] else ():
+                    sums = held.setdefault(name, [0, 0])
+                    sums[0] += size[i]
+                    sums[1] += titles[i]
+                above[i] |= telling[i]
+        common = {name for name, (chars, titled) in held.items() if is_most(chars, name, titled)}
+        for i in range(1, n):
+            names = telling.get(i, set()) - (common if near[i] else set())
+            self.out[i] = self.out[i] or self.out[self.parents[i]] or bool(names)
 
     def _leave(self, depth: int) -> None:
         del self.open[depth:]
@@ -79,7 +136,9 @@ class _Page(HTMLParser):
         parent = self.open[-1]
         self.tags.append(tag)
         self.parents.append(parent)
-        self.out.append(self.out[parent] or self._is_left_out(tag, attrs))
+        self.out.append(self.out[parent] or self._is_left_out(tag))
+        if not self.out[-1] and (names := self._telling_names(tag, attrs)):
+            self.names[len(self.tags) - 1] = names
         if tag in _BLOCK:
             self.pieces.append((parent, None))
         elif tag == "br":
