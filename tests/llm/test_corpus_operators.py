@@ -192,6 +192,19 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert [g["text"] for g in got[2:]] == ["version 2.0 of 4539578763621487", None, ""]
 
 
+def test_card_numbers_are_found_beside_other_numbers(spark):
+    # Made-up card numbers.
+    plain, spaced, long = "4111111111111111", "4111 1111 1111 1111", "6212 3456 7890 1234 569"
+    cases = [(f"{plain} 12/27", plain), (f"{spaced} 123", spaced), (f"12 {plain}", plain), (f"12 {spaced} 7", spaced),
+             (f"1234 {spaced} 2027", spaced), (f"{plain} {plain}", plain), (f"{spaced} {spaced}", spaced),
+             ("3782 822463 10005 1234", "3782 822463 10005"), ("4111-1111-1111-1111-123", "4111-1111-1111-1111"),
+             (long, long)]
+    rows = spark.createDataFrame(cases, "text string, card string")
+    for r in rows.select("*", pseudonyms.pseudonymise(F.col("text"), "key")["text"].alias("got"),
+                         pseudonyms.pseudonymise(F.col("card"), "key")["text"].alias("alone")).collect():
+        assert r["alone"] != r["card"] and r["got"] == r["text"].replace(r["card"], r["alone"])
+
+
 def test_number_permutation_is_one_to_one(spark):
     got = spark.range(49).select(pseudonyms.permute_number(F.col("id"), 7, "k").alias("p")).collect()
     assert sorted(r["p"] for r in got) == list(range(49))

@@ -21,7 +21,10 @@ SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
-CARD = r"\d(?:[ -]?\d){12,18}"
+_END = r"(?![-/.]?\d)"
+# Unbroken digits, or the groups printed on cards.  More groups of four may belong to a second number.
+CARD = (r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}(?:-\d{3})?"
+        rf"|\d{{4}}(?: \d{{4}}){{2}} \d{{4}}(?: \d{{4}}{_END}(?! \d{{5}}))*(?: \d{{3}}{_END}(?! \d))?")
 _PATTERN = (rf"{MAIL}|{SECRET}|(?<![\d.])(?:{PHONE}|{ADDRESS}|{DATE}|{CARD})(?![\d]|\.\d)")
 _FIRST_DAY = "1900-01-01"
 _DATE_SIDE = 270  # 270 * 270 days from the first day reach into 2099
@@ -79,13 +82,38 @@ def _luhn_sum(digits: Column) -> Column:
         lambda d: F.when(d > 9, d - 9).otherwise(d)))
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    return F.char_length(digits).between(13, 19) & (_luhn_sum(digits) % 10 == 0)
+
+
+def _numbers(value: Column) -> Column:
+    """Groups of digits, each with the separator before it; those that make up a card number are joined."""
+    def add(done: Column, group: Column) -> Column:
+        def joined(groups: Column) -> Column:
+            def last(n: int) -> Column:
+                return F.array_join(F.slice(groups, F.greatest(F.size(groups) - n + 1, F.lit(1)), F.lit(n)), "")
+            out = groups
+            for n in (5, 3, 4):
+                out = F.when((F.size(groups) >= n) & _let(last(n), lambda v: v.rlike("^[ -]?[2-6]") & _is_card(v)),
+                             F.concat(F.slice(groups, F.lit(1), F.greatest(F.size(groups) - n, F.lit(0))),
+                                      F.array(last(n)))).otherwise(out)
+            return out
+        return _let(F.concat(done, F.array(group)), joined)
+    return F.aggregate(F.split(value, "(?=[ -])"), F.array().cast("array<string>"), add)
+
+
 def _card(value: Column, key: str) -> Column:
     """All digits but the last permuted, the last made to fit; not a card number: as it is."""
     def replace(v: Column) -> Column:
         body = permute_characters(F.substring(v, F.lit(1), F.char_length(v) - 1), key)
         return _let(body, lambda b: F.concat(b, F.pmod(F.lit(10) - _luhn_sum(
             F.concat(F.regexp_replace(b, "[^0-9]", ""), F.lit("0"))) % 10, F.lit(10)).cast("string")))
-    return F.when(_luhn_sum(F.regexp_replace(value, "[^0-9]", "")) % 10 == 0, replace(value)).otherwise(value)
+
+    def number(v: Column) -> Column:
+        mark = F.regexp_extract(v, "^[ -]?", 0)
+        return F.when(_is_card(v), F.concat(mark, replace(F.regexp_replace(v, "^[ -]", "")))).otherwise(v)
+    return F.array_join(F.transform(_numbers(value), number), "")
 
 
 def _address(value: Column, key: str) -> Column:
