@@ -5,6 +5,7 @@ All texts are made up for these tests.
 
 from __future__ import annotations
 
+import datetime
 import os
 import random
 import re
@@ -205,6 +206,25 @@ def test_card_numbers_are_found_beside_other_numbers(spark):
         assert r["alone"] != r["card"] and r["got"] == r["text"].replace(r["card"], r["alone"])
 
 
+def test_dates_and_phone_numbers_keep_their_own_formats(spark):
+    # Made-up dates and phone numbers.
+    cases = ["12.03.1985", "3.12.1985", "03/12/1985", "12/25/1985", "25-12-1985", "1985/12/25", "+33 1 23 45 67 89",
+             "+49 171 2345678", "0171 2345678", "030/1234567", "(030) 1234567", "01 23 45 67 89", "01712345678",
+             "555-123-4567", "612 345 678", "912 34 56 78"]
+    rows = spark.createDataFrame([(f"on {c}, or", c) for c in cases], "text string, value string").coalesce(1)
+    for r in rows.select("value", pseudonyms.pseudonymise(F.col("text"), "key").alias("p")).collect():
+        value, got = r["value"], r["p"]["text"][3:-4]
+        assert r["p"]["found"] == 1 and got != value
+        if re.search(r"\b(19|20)\d\d\b", value):
+            assert re.sub(r"\d+", "", got) == re.sub(r"\d+", "", value)
+            a, b, c = map(int, re.split("[./-]", got))
+            y, m, d = (a, b, c) if a > 31 else (c, a, b) if value == "12/25/1985" else (c, b, a)
+            assert datetime.date(y, m, d) and (value != "12/25/1985" or d > 12)
+        else:
+            assert re.sub(r"\d", "9", got) == re.sub(r"\d", "9", value)
+            assert got.startswith(re.match(r"\(?0|\+\d+ |\d", value)[0])
+
+
 def test_number_permutation_is_one_to_one(spark):
     got = spark.range(49).select(pseudonyms.permute_number(F.col("id"), 7, "k").alias("p")).collect()
     assert sorted(r["p"] for r in got) == list(range(49))

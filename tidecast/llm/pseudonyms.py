@@ -5,6 +5,9 @@ keys are found by pattern and validated.  Each is then permuted within its own
 format by a keyed Feistel network, so that equal values get equal pseudonyms in
 every document, different values different ones, and the text keeps its form:
 a card number keeps a right check digit, a date stays a date of the calendar.
+Dates are found with the year, month or day first if all parts are digits and the
+year has four.  Phone numbers are found with a country code, or in the national
+forms of North America, Germany, France and Spain.
 """
 
 from __future__ import annotations
@@ -18,14 +21,24 @@ ROUNDS = 8
 
 MAIL = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 SECRET = r"AKIA[0-9A-Z]{16}|(?i:password|passwd|token|secret|api_key) ?[=:] ?\"?[A-Za-z0-9_+/-]{8,}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}|\(\d{3}\) ?\d{3}-\d{4}"
+PHONE = "|".join((
+    r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
+    r"\+\d{1,3}[ .-]?(?:\(0\)[ ]?)?\d(?:[ .-]?\d\d){4}",
+    r"\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,3}",
+    r"(?:\(\d{3}\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}",
+    r"0[1-9](?:[ .-]\d\d){4}",
+    r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)(?:\d{5,8}|\d{3,4}[ -]\d{3,5})",
+    r"0[1-9]\d{8,10}",
+    r"[6-9]\d\d(?:[ .-]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}"))
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
-DATE = r"(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
+DATE = "|".join(f"{_YEAR}{m}{_MONTH}{m}{_DAY}|{_DAY}{m}{_MONTH}{m}{_YEAR}|{_MONTH}{m}{_DAY}{m}{_YEAR}"
+                for m in ("-", "/", r"\."))
 _END = r"(?![-/.]?\d)"
 # Unbroken digits, or the groups printed on cards.  More groups of four may belong to a second number.
 CARD = (r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}(?:-\d{3})?"
         rf"|\d{{4}}(?: \d{{4}}){{2}} \d{{4}}(?: \d{{4}}{_END}(?! \d{{5}}))*(?: \d{{3}}{_END}(?! \d))?")
-_PATTERN = (rf"{MAIL}|{SECRET}|(?<![\d.])(?:{PHONE}|{ADDRESS}|{DATE}|{CARD})(?![\d]|\.\d)")
+_PATTERN = (rf"{MAIL}|{SECRET}|(?<![\d.])(?:{DATE}|{PHONE}|{ADDRESS}|{CARD})(?![\d]|\.\d)")
 _FIRST_DAY = "1900-01-01"
 _DATE_SIDE = 270  # 270 * 270 days from the first day reach into 2099
 
@@ -126,10 +139,42 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """A date permuted among the days from 1900 to 2099; no such day: as it is."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(_FIRST_DAY).cast("date"))
-    new = F.date_add(F.lit(_FIRST_DAY).cast("date"), permute_number(day, _DATE_SIDE, key).cast("int"))
-    return F.when(day.between(0, _DATE_SIDE**2 - 1), new.cast("string")).otherwise(value)
+    """A date permuted among the days from 1900 to 2099 in its own format; no such day: as it is.
+
+    With the year last, the day comes first unless only the month can.  A date
+    with the month first is permuted until that shows again, so that no two
+    dates get the same text.
+    """
+    def replace(parts: Column) -> Column:
+        year_first = F.char_length(parts[0]) == 4
+        month_first = ~year_first & (parts[1].cast("int") > 12)
+        year = F.when(year_first, parts[0]).otherwise(parts[2])
+        month = F.when(month_first, parts[0]).otherwise(parts[1])
+        day = F.when(year_first, parts[2]).when(month_first, parts[1]).otherwise(parts[0])
+        first = F.lit(_FIRST_DAY).cast("date")
+        start = F.datediff(F.try_to_date(F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0")),
+                                         "yyyy-MM-dd"), first).cast("long")
+        # Two in five days of the range are no possible end; 200 steps reach one.
+        steps = F.sequence(F.lit(1), F.when(month_first, 200).otherwise(1))
+
+        def is_end(n: Column) -> Column:
+            return n.between(0, _DATE_SIDE**2 - 1) & (~month_first | (F.dayofmonth(F.date_add(first, n.cast("int"))) > 12))
+
+        moved = F.aggregate(steps, F.struct(start.alias("n"), F.lit(False).alias("done")), lambda s, _: F.when(
+            s["done"], s).otherwise(_let(permute_number(s["n"], _DATE_SIDE, key), lambda n: F.struct(
+                n.alias("n"), is_end(n).alias("done")))))
+        mark = F.regexp_extract(value, "[./-]", 0)
+        short = F.array_min(F.transform(parts, F.char_length)) == 1
+
+        def written(new: Column) -> Column:
+            y, m, d = (F.date_format(new, f) for f in ("yyyy", "MM", "dd"))
+            m, d = (F.when(short, F.regexp_replace(x, "^0", "")).otherwise(x) for x in (m, d))
+            return (F.when(year_first, F.concat(y, mark, m, mark, d)).when(month_first, F.concat(m, mark, d, mark, y))
+                    .otherwise(F.concat(d, mark, m, mark, y)))
+
+        return F.when(start.between(0, _DATE_SIDE**2 - 1),
+                      _let(F.date_add(first, moved["n"].cast("int")), written)).otherwise(value)
+    return _let(F.split(value, "[./-]"), replace)
 
 
 def _after(value: Column, start: str, key: str) -> Column:
@@ -146,7 +191,7 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^(?:{SECRET})$"), _after(value, r"AKIA|[A-Za-z_]+ ?[=:] ?\"?", key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-            .when(value.rlike(f"^(?:{PHONE})$"), _after(value, r"\+\d{1,3}(?=[ .(-])[ .-]?|", key))
+            .when(value.rlike(f"^(?:{PHONE})$"), _after(value, r"\+\d{1,3}(?=[ .(-])[ .-]?|\(?0|\d|", key))
             .otherwise(_card(value, key)))
 
 
