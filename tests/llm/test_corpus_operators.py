@@ -242,6 +242,15 @@ def test_rollup_applies_each_batch_once(spark, tmp_path):
     assert [tuple(r) for r in rollup.totals().collect()] == [("v", "b", "en", 2, 9)]
 
 
+def test_rollup_counts_each_row_without_an_id(spark, tmp_path):
+    cols = "doc_id long, tokenizer string, source string, lang string, tokens long"
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path))
+    rollup.commit(1, spark.createDataFrame([(None, "v", "a", "en", 5), (None, "v", "a", "en", 5),
+                                            (None, "v", "a", "en", None), (1, "v", "a", "en", 2)], cols))
+    rollup.commit(2, spark.createDataFrame([(None, "v", "a", "en", 7), (1, "v", "a", "en", 3)], cols))
+    assert [tuple(r) for r in rollup.totals().collect()] == [("v", "a", "en", 4, 20)]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article():
     page = """<html><body><header>Site</header><nav><a href=/>Home</a></nav><div class="cookie-notice">We use
     cookies</div><div id=main><h1>A &amp; B</h1><p>First   long <b>paragraph</b> of the story, told at some length

@@ -74,16 +74,16 @@ class TokenRollup:
         ``changes`` has ``doc_id``, ``tokenizer``, ``source``, ``lang`` and
         ``tokens``: the document's new state, whether it is new or revised.  Null
         ``tokens`` delete it.  Repeated rows count once; of several states of
-        one document in a batch the one with most tokens stands.  Rows without a
-        ``doc_id`` can't be revised later and are refused.
+        one document in a batch the one with most tokens stands.  Each row without
+        a ``doc_id`` counts as a new document of its own, which can't be revised or
+        deleted later; with null ``tokens`` it changes nothing.
         """
         if batch in self._committed():
             return False
         key = ["doc_id", "tokenizer"]
         state = F.struct("tokens", "source", "lang")
-        new = changes.groupBy(*key).agg(F.max(state).alias("new"), F.count_if(F.col("doc_id").isNull()).alias("bad"))
-        new = new.select(*key, F.when(F.col("bad") > 0, F.raise_error(F.lit("a change has no doc_id")))
-                         .otherwise(F.col("new")).alias("new"))
+        row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+        new = changes.withColumn("row", row).groupBy(*key, "row").agg(F.max(state).alias("new")).drop("row")
         old = (self._read("entries").join(new.select(*key), key, "left_semi").groupBy(*key, "source", "lang")
                .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).filter("documents != 0"))
         order = [*key, "source", "lang", "documents", "tokens"]
