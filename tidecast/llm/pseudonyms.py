@@ -38,7 +38,7 @@ _END = r"(?![-/.]?\d)"
 # Unbroken digits, or the groups printed on cards.  More groups of four may belong to a second number.
 CARD = (r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}(?:-\d{3})?"
         rf"|\d{{4}}(?: \d{{4}}){{2}} \d{{4}}(?: \d{{4}}{_END}(?! \d{{5}}))*(?: \d{{3}}{_END}(?! \d))?")
-_PATTERN = (rf"{MAIL}|{SECRET}|(?<![\d.])(?:{DATE}|{PHONE}|{ADDRESS}|{CARD})(?![\d]|\.\d)")
+_PATTERN = (rf"{MAIL}|{SECRET}|(?=[\d+(])(?<![\d.])(?:{DATE}|{PHONE}|{ADDRESS}|{CARD})(?![\d]|\.\d)")
 _FIRST_DAY = "1900-01-01"
 _DATE_SIDE = 270  # 270 * 270 days from the first day reach into 2099
 
