@@ -136,3 +136,11 @@ def test_only_a_missing_table_counts_as_not_written(spark, tmp_path):
     (tmp_path / "broken" / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_written(spark, str(tmp_path / "broken"))
+
+
+def test_boards_are_read_from_what_was_written(spark, tmp_path):
+    from tidecast.plans import models
+
+    for i, board in enumerate((models.backtest_baselines, backtest.leaderboard)):
+        out = board(spark, data_dir("sf0.001"), f"{tmp_path}/{i}")
+        assert out.inputFiles() and all(f"{tmp_path}/{i}/" in f for f in out.inputFiles())

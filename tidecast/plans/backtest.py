@@ -15,7 +15,7 @@ from tidecast.operators.splits import (
 )
 from tidecast.plans.inputs import history, table
 from tidecast.session import fresh_path
-from tidecast.sources.tables import read_predictions, write_predictions, write_table
+from tidecast.sources.tables import read_csv_table, read_predictions, write_predictions, write_table
 
 NAIVE_MODELS = ("mean", "last", "seasonal_naive")
 
@@ -92,13 +92,15 @@ def pooled_board(scored: DataFrame) -> DataFrame:
 def leaderboard(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Pooled board of the naive models merged with their ensemble, ranked by rmse.
 
-    The board is written as headed CSV to ``out_path``, a new folder unless given.
+    The board is written as headed CSV to ``out_path``, a new folder unless given,
+    and read back, so nothing is computed twice.
     """
+    out_path = out_path or fresh_path(spark, "leaderboard")
     scored = naive_scored(spark, data_dir)
     board = ev.merge_leaderboards(pooled_board(scored),
                                   pooled_board(fc.ensemble_mean(scored, NAIVE_MODELS)))
-    write_table(board, out_path or fresh_path(spark, "leaderboard"), "csv")
-    return board
+    write_table(board, out_path, "csv")
+    return read_csv_table(spark, out_path, board.schema)
 
 
 def best_per_metric(spark: SparkSession, data_dir: str) -> DataFrame:
