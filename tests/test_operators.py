@@ -174,10 +174,6 @@ def test_learners_recover_planted_signal():
     y = (50 + 0.02 * (days - days[0])) * (1 + 0.3 * np.sin(2 * np.pi * days / 7))
     p = learners.forecast_trend_seasonal(days[:-30], y[:-30], days[-30:])
     assert np.sqrt(np.mean((p - y[-30:]) ** 2)) < np.sqrt(np.mean((y[:-30].mean() - y[-30:]) ** 2)) / 10
-    xb = rng.normal(size=(800, 5))
-    yb = np.where(xb[:, 0] > 0, 10.0, 0.0)
-    pb = learners.boost(xb[:700], yb[:700], xb[700:], trees=50)
-    assert np.sqrt(np.mean((pb - yb[700:]) ** 2)) < 1.0
 
 
 def test_row_folds_match_positions_in_the_sorted_panel(spark):

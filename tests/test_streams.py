@@ -86,7 +86,7 @@ def test_horizon_scoring_stream_scores_each_id_once(spark):
     from tidecast.operators import features as feat
     from tidecast.operators import pooled
     from tidecast.operators.history import HISTORY_COLUMNS, latest_report
-    from tidecast.operators.series_models import BoosterConfig
+    from tidecast.operators.pooled import BoosterConfig
     from tidecast.plans import features as feature_jobs
     from tidecast.streaming import horizon_stream as hs
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from conftest import assert_rows_close, data_dir
 from tidecast.operators import learners, pooled
 from tidecast.operators import series_models as sm
-from tidecast.operators.series_models import BoosterConfig
+from tidecast.operators.pooled import BoosterConfig
 from tidecast.plans import backtest, features, training
 from tidecast.sources.tables import read_if_written, read_predictions, write_predictions
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidecast.operators import as_known
 from tidecast.operators import evaluate as ev
 from tidecast.operators import forecast as fc
 from tidecast.operators.profile import CURRENT_HISTORY_SQL
@@ -173,6 +174,14 @@ def select_best_config(spark: SparkSession, data_dir: str, periods=(7, 14, 28))
     return ev.select_best(trials).select("name", "period", "rmse", "mae", "mape")
 
 
+def backtest_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive forecasters month by month, trained on the reports of the time and in hindsight."""
+    return as_known.backtest_as_known(table(spark, data_dir, "daily_sales"))
+
+
+BACKTEST_AS_KNOWN_SQL = as_known.BACKTEST_AS_KNOWN_SQL_TEMPLATE.format(history=CURRENT_HISTORY_SQL)
+
+
 def horizon_standins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and last-value predictions for every horizon row of a known series."""
     h = history(spark, data_dir)

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidecast.operators import events
 from tidecast.operators import history as hist
 from tidecast.operators import profile as prof
+from tidecast.operators.ordering import number_rows
 from tidecast.plans.inputs import history, table, write_and_read
 from tidecast.session import fresh_path
 
@@ -138,3 +140,27 @@ def eda_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.series_inventory(history(spark, data_dir))
+
+
+def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each kind of event changes the sales of the stores it applies to."""
+    return events.holiday_impact(history(spark, data_dir), table(spark, data_dir, "stores"),
+                                 table(spark, data_dir, "holiday_events"))
+
+
+HOLIDAY_IMPACT_SQL = events.HOLIDAY_IMPACT_SQL_TEMPLATE.format(history=prof.CURRENT_HISTORY_SQL)
+
+
+def sort_panel(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """The current history by series and date with gapless positions, for previews and position folds.
+
+    The table is written in that order to ``out_path``, a new folder unless given.
+    """
+    rows = number_rows(history(spark, data_dir), "store_nbr", "family", "date").select(
+        "position", "store_nbr", "family", "date", "id", "sales", "onpromotion")
+    return write_and_read(rows, out_path, "sorted-panel")
+
+
+SORT_PANEL_SQL = f"""
+SELECT row_number() OVER (ORDER BY store_nbr, family, date) AS position, store_nbr, family, date, id, sales, onpromotion
+FROM ({prof.CURRENT_HISTORY_SQL}) h"""
