@@ -69,20 +69,53 @@ def test_arrival_monitor_stream_equals_batch(spark):
     assert_rows_close(got, want)
 
 
-def test_refresh_twice_changes_nothing(spark):
+def test_each_batch_writes_the_new_totals_of_its_dates(spark, tmp_path):
+    import datetime as dt
+
+    day = dt.date(2024, 1, 1)
+    for i, changes in enumerate(([(5.0, 1), (2.0, 1)], [(-5.0, 0)], [(-5.0, 0)])):
+        ss._totals_batch(spark.createDataFrame([(day, *c) for c in changes], ss.TOTALS_DELTA), min(i, 1), str(tmp_path))
+    got = spark.read.parquet(str(tmp_path)).orderBy("batch_id").select("total_sales", "n_rows").collect()
+    assert [tuple(r) for r in got] == [(7.0, 2), (2.0, 2)]  # the last batch came twice
+
+
+def test_history_table_merges_what_arrived_since(spark, tmp_path):
     from tidecast.plans import streams
 
-    work = tempfile.mkdtemp(prefix="refresh-")
-    first = [tuple(r) for r in streams.incremental_feature_refresh(
-        spark, data_dir("sf0.001"), work=work).collect()]
-    cutoff = spark.read.parquet(f"{work}/features_cutoff").first()["cutoff"]
-    streams.refresh_features(spark, data_dir("sf0.001"), f"{work}/features", cutoff)
-    again = [tuple(r) for r in spark.read.parquet(f"{work}/features")
-             .select(*streams.REFRESH_COLUMNS).collect()]
-    assert_rows_close(again, first)
+    raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
+    os.makedirs(f"{tmp_path}/in")
+    for i, keep in enumerate(("id % 2 = 0", "id % 3 = 0", "true")):
+        raw.filter(keep).write.parquet(f"{tmp_path}/in/daily_sales.parquet{i}")
+        got = streams.merge_late_sales(spark, f"{tmp_path}/in", f"{tmp_path}/work").collect()
+        seen = raw if i == 2 else raw.filter("id % 2 = 0" if i == 0 else "id % 2 = 0 or id % 3 = 0")
+        assert_rows_close([tuple(r) for r in got], [tuple(r) for r in current_history(seen).collect()])
 
 
-def test_horizon_scoring_stream_scores_each_id_once(spark):
+def test_refresh_rewrites_only_touched_months(spark, tmp_path):
+    import datetime as dt
+    import shutil
+
+    from tidecast.plans import features, streams
+
+    folder = f"{tmp_path}/in"
+    shutil.copytree(data_dir("sf0.001"), folder, ignore=lambda d, names: [n for n in names if "daily_sales" in n])
+    raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
+    late = dt.datetime(2024, 6, 30)
+    raw.filter(F.col("recorded_at") < F.lit(late)).write.parquet(f"{folder}/daily_sales.parquet")
+    path = f"{tmp_path}/features"
+    assert streams.refresh_features(spark, folder, path) is None
+    assert streams.refresh_features(spark, folder, path) == []
+    new = raw.filter(F.col("recorded_at") >= F.lit(late))
+    first = new.agg(F.min("date")).first()[0]
+    new.write.mode("append").parquet(f"{folder}/daily_sales.parquet")
+    months = streams.refresh_features(spark, folder, path)
+    assert months and months[0] == first.replace(day=1) and len(months) < 6
+    names = features.build_training_features(spark, folder).columns
+    assert_rows_close([tuple(r) for r in spark.read.parquet(path).select(*names).collect()],
+                      [tuple(r) for r in features.build_training_features(spark, folder).collect()])
+
+
+def test_horizon_scores_equal_the_batch_whatever_the_arrival_order(spark):
     from tidecast.operators import features as feat
     from tidecast.operators import pooled
     from tidecast.operators.history import HISTORY_COLUMNS, latest_report
@@ -105,13 +138,14 @@ def test_horizon_scoring_stream_scores_each_id_once(spark):
     requests = read_input(spark, where, "forecast_horizon")
     feed = tempfile.mkdtemp(prefix="requests-")
     ids = sorted(r["id"] for r in requests.select("id").collect())
-    half = ids[len(ids) // 2]
-    requests.filter(F.col("id") < half).write.parquet(os.path.join(feed, "part0"))
+    # Later days come first, so the scores made for them have to be replaced.
+    half = requests.agg(F.percentile_approx("date", 0.4)).first()[0]
+    requests.filter(F.col("date") > F.lit(half)).write.parquet(os.path.join(feed, "part0"))
     work = tempfile.mkdtemp(prefix="scoring-")
     source = feed + "/part*/*.parquet"
     hs.run_scoring(spark, source, context, model, f"{work}/out", f"{work}/ckpt")
-    # The rest arrives later, with a repeat of an already scored request.
-    requests.filter((F.col("id") >= half) | (F.col("id") == ids[0])).write.parquet(
+    # The earlier days arrive later, with a repeat of an already scored request.
+    requests.filter((F.col("date") <= F.lit(half)) | (F.col("id") == ids[-1])).write.parquet(
         os.path.join(feed, "part1"))
     hs.run_scoring(spark, source, context, model, f"{work}/out", f"{work}/ckpt")
     got = [tuple(r) for r in hs.scored_requests(spark, f"{work}/out").collect()]
@@ -119,5 +153,3 @@ def test_horizon_scoring_stream_scores_each_id_once(spark):
         "id", F.col("prediction").alias("sales"))
     assert len(got) == len(ids)
     assert_rows_close(got, [tuple(r) for r in batch.collect()])
-    written = spark.read.parquet(f"{work}/out").groupBy("id").count().filter("count > 1").count()
-    assert written == 0

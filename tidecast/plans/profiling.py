@@ -16,10 +16,6 @@ RAW_INPUTS = ("daily_sales", "forecast_horizon", "stores", "store_traffic", "oil
               "holiday_events")
 
 
-def merge_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history(spark, data_dir)
-
-
 def ingest_daily_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted feed rows, one per id.
 

@@ -10,8 +10,9 @@ batch.
 Per-date totals and the arrival monitor keep their state (per series: the
 current report of each sales day, or the ids seen and first arrival per
 sales day) in Spark's checkpointed state store, so a micro-batch touches
-only the series it carries.  Each batch writes its partial result to its
-own folder (replaced on replay); the final result sums the folders.
+only the series it carries.  Each batch writes its result to its own folder
+(replaced on replay): new totals of the dates it touches, or counts that the
+monitor adds up.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import (
 )
 
 from tidecast.operators.history import HISTORY_COLUMNS, current_history, midnight_utc
-from tidecast.sources.tables import SCHEMAS
+from tidecast.sources.tables import SCHEMAS, read_if_written
 
 
 def sales_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
@@ -91,7 +92,7 @@ def current_table(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def compact_log(spark: SparkSession, log_path: str) -> int | None:
-    """Write the current table as a snapshot covering every batch logged so far.
+    """Merge the batches since the last snapshot into it, as a new one that covers every batch so far.
 
     Earlier batch folders are kept (they are the record of what arrived);
     later reads simply start from the snapshot.  Returns the covered batch id.
@@ -100,12 +101,18 @@ def compact_log(spark: SparkSession, log_path: str) -> int | None:
     if not ids:
         return None
     upto = ids[-1]
-    snap = read_log(spark, log_path).filter(F.col("batch_id") <= upto)
-    (current_history(snap).write.mode("overwrite")
-     .parquet(f"{_snapshots(log_path)}/upto={upto}"))
+    done = f"{_snapshots(log_path)}/upto={upto}"
+    if not _has_success(spark, done):
+        current_table(spark, log_path).write.mode("overwrite").parquet(done)
     return upto
 
 
+def stored_table(spark: SparkSession, log_path: str) -> DataFrame:
+    """The keyed history as stored: every batch merged into the newest snapshot."""
+    upto = compact_log(spark, log_path)
+    return spark.read.schema(SCHEMAS["daily_sales"]).parquet(f"{_snapshots(log_path)}/upto={upto}").select(*HISTORY_COLUMNS)
+
+
 def run_upsert(spark: SparkSession, source: str, log_path: str, checkpoint: str,
                files_per_batch: int = 1) -> None:
     """Drain the feed into the report log (available data only, then stop)."""
@@ -168,14 +175,25 @@ def total_deltas(stream: DataFrame) -> DataFrame:
 
 
 def _totals_batch(deltas: DataFrame, batch_id: int, totals_path: str) -> None:
-    (deltas.groupBy("date").agg(F.sum("d_sales").alias("d_sales"),
-                                F.sum("d_rows").alias("d_rows"))
-     .write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}"))
+    """Write the new totals of the dates that a batch touches: those of earlier batches plus the changes."""
+    totals = deltas.groupBy("date").agg(F.sum("d_sales").alias("total_sales"), F.sum("d_rows").alias("n_rows"))
+    written = read_if_written(deltas.sparkSession, totals_path)
+    if written is not None:
+        before = _newest(written.filter(F.col("batch_id") < batch_id)).toDF("date", "sales_before", "rows_before")
+        totals = totals.join(before, "date", "left").select(
+            "date", (F.col("total_sales") + F.coalesce("sales_before", F.lit(0.0))).alias("total_sales"),
+            (F.col("n_rows") + F.coalesce("rows_before", F.lit(0))).alias("n_rows"))
+    totals.write.mode("overwrite").parquet(f"{totals_path}/batch_id={batch_id}")
+
+
+def _newest(written: DataFrame) -> DataFrame:
+    last = F.max(F.struct("batch_id", "total_sales", "n_rows")).alias("last")
+    return written.groupBy("date").agg(last).select("date", "last.total_sales", "last.n_rows")
 
 
 def run_daily_totals(spark: SparkSession, source: str, totals_path: str, checkpoint: str,
                      files_per_batch: int = 1) -> None:
-    """Emit, per micro-batch, the change of every date it touches."""
+    """Emit, per micro-batch, the updated total of every date it touches."""
     q = (total_deltas(sales_stream(spark, source, files_per_batch)).writeStream
          .outputMode("update")
          .foreachBatch(lambda df, i: _totals_batch(df, i, totals_path))
@@ -184,11 +202,8 @@ def run_daily_totals(spark: SparkSession, source: str, totals_path: str, checkpo
 
 
 def latest_totals(spark: SparkSession, totals_path: str) -> DataFrame:
-    """Per date: the sum of every batch's changes, i.e. the current total."""
-    t = spark.read.parquet(totals_path)
-    return (t.groupBy("date").agg(F.sum("d_sales").alias("total_sales"),
-                                  F.sum("d_rows").cast("long").alias("n_rows"))
-            .filter(F.col("n_rows") > 0))
+    """Per date the total that the last batch to touch it wrote."""
+    return _newest(spark.read.parquet(totals_path)).filter(F.col("n_rows") > 0)
 
 
 def utc_date(ts: str):
