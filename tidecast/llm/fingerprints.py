@@ -1,11 +1,14 @@
 """Threshold-scaled document fingerprints, built from column expressions only.
 
 A fingerprint keeps every five-word shingle hash below a fixed fraction of the
-hash range, and in any case the smallest ``LEAST`` ones, so that short texts
-are covered as well.  What two fingerprints hold below the smaller of their
-limits is a fair sample of both texts.  Resemblance, and containment between
-texts of very unequal length, follow from it, and fingerprints of parts merge
-into the fingerprint of the whole set of shingles.
+hash range, so it is a fair sample of the text's shingles, as large as the text
+calls for.  Resemblance, and containment between texts of very unequal length,
+follow from the hashes that two fingerprints share, and fingerprints of parts
+merge into the fingerprint of the whole set of shingles.
+
+A text of few shingles may keep no hash; each is kept with a chance of
+``FRACTION``.  Such a text looks like any other without hashes and unlike all
+that have some.  The fraction suits documents of a few hundred words.
 """
 
 from __future__ import annotations
@@ -16,9 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 16
-LEAST = 64
-_TOP = 2**63 - 1
+FRACTION = 1 / 2
 _BELOW = int(FRACTION * 2**63)
 
 
@@ -33,8 +34,7 @@ def _hash(values: Column) -> Column:
 
 def _keep(hashes: Column) -> Column:
     """The sorted hashes that a fingerprint retains."""
-    return _let(F.sort_array(F.array_distinct(hashes)), lambda h: F.slice(h, 1, F.greatest(
-        F.lit(LEAST), F.size(F.filter(h, lambda x: x < _BELOW)))))
+    return F.sort_array(F.array_distinct(F.filter(hashes, lambda x: x < _BELOW)))
 
 
 def sketch(text: Column) -> Column:
@@ -53,33 +53,22 @@ def sketch(text: Column) -> Column:
 
 def merge(a: Column, b: Column) -> Column:
     """The fingerprint of two texts' shingles together."""
-    limit = F.least(_limit(a), _limit(b))
-    return _keep(F.filter(F.concat(a, b), lambda x: x <= limit))
+    return F.sort_array(F.array_union(a, b))
 
 
-def _limit(hashes: Column) -> Column:
-    """Up to where a fingerprint holds every hash of its text."""
-    return F.when(F.size(hashes) < LEAST, F.lit(_TOP)).otherwise(
-        F.greatest(F.lit(_BELOW - 1), F.element_at(hashes, -1)))
-
-
-def _shared(a: Column, b: Column, ratio: Callable[[Column, Column, Column], Column]) -> Column:
-    def compare(limit: Column) -> Column:
-        return _let(F.struct(F.filter(a, lambda x: x <= limit).alias("a"),
-                             F.filter(b, lambda x: x <= limit).alias("b")),
-                    lambda s: ratio(F.size(F.array_intersect(s["a"], s["b"])).cast("double"),
-                                    F.size(s["a"]), F.size(s["b"])))
-    return _let(F.least(_limit(a), _limit(b)), compare)
+def _shared(a: Column, b: Column) -> Column:
+    return F.size(F.array_intersect(a, b)).cast("double")
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated share of shingles in common, of all in either; 1 for two empty fingerprints."""
-    return _shared(a, b, lambda both, x, y: F.when(x + y == 0, 1.0).otherwise(both / (x + y - both)))
+    total = F.size(a) + F.size(b)
+    return F.when(total == 0, 1.0).otherwise(_let(_shared(a, b), lambda both: both / (total - both)))
 
 
 def containment(a: Column, b: Column) -> Column:
     """Estimated share of the first text's shingles that the second has; 1 if it has none."""
-    return _shared(a, b, lambda both, x, y: F.when(x == 0, 1.0).otherwise(both / x))
+    return F.when(F.size(a) == 0, 1.0).otherwise(_shared(a, b) / F.size(a))
 
 
 def to_text(hashes: Column) -> Column:

@@ -27,18 +27,19 @@ from tidecast.session import cut_lineage
 
 LABELLED_ROWS = 20_000
 BUCKET_BITS = 14
-TEMPERATURE = 0.001
+TEMPERATURE = 0.02
 SMOOTHING = 0.05
 _SEED = 20
 
 
 @dataclass(frozen=True)
 class Selection:
-    """A fitted selection: n-gram weights, the separating weight, the k-th noisy weight."""
+    """A fitted selection: n-gram weights, the separating weight, the k-th noisy weight and the temperature."""
 
     weights: np.ndarray
     cut: float
     threshold: float
+    temperature: float = TEMPERATURE
 
 
 def _ngrams(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,14 +128,18 @@ def _separating_weight(rows: list, lost_cost: float = 3.0) -> float:
     return -np.inf if i == 0 else float(values[i - 1] + values[min(i, len(values) - 1)]) / 2
 
 
-def _noisy(weight: F.Column, doc_id: F.Column, cut: float) -> F.Column:
+def _noisy(weight: F.Column, doc_id: F.Column, cut: float, temperature: float) -> F.Column:
     """The weight's distance from the cut over the temperature, plus Gumbel noise."""
-    return (weight - F.lit(cut)) / F.lit(TEMPERATURE) - F.log(-F.log(uniform(doc_id, seed=_SEED)))
+    return (weight - F.lit(cut)) / F.lit(temperature) - F.log(-F.log(uniform(doc_id, seed=_SEED)))
 
 
-def fit_selection(docs: DataFrame, labels: DataFrame) -> tuple[Selection, DataFrame]:
+def fit_selection(docs: DataFrame, labels: DataFrame,
+                  temperature: float = TEMPERATURE) -> tuple[Selection, DataFrame]:
     """Fit the n-gram models and draw the sample.
 
+    The chance to be drawn rises with the weight; ``temperature`` is the
+    distance from the separating weight within which it is far from 0 and 1.
+
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); at most
     ``LABELLED_ROWS`` of them, chosen by a hash of the id, are used: half give
     the target text, half set the separating weight.  Everything else counts
@@ -154,19 +159,19 @@ def fit_selection(docs: DataFrame, labels: DataFrame) -> tuple[Selection, DataFr
     cut = _separating_weight(weighed.join(F.broadcast(judged), "doc_id")
                              .filter("weight is not null").select("weight", "quality").collect())
     base = cut if np.isfinite(cut) else 0.0
-    noisy = weighed.withColumn("noisy", _noisy(F.col("weight"), F.col("doc_id"), base))
+    noisy = weighed.withColumn("noisy", _noisy(F.col("weight"), F.col("doc_id"), base, temperature))
     k = weighed.filter(F.col("weight") >= F.lit(cut)).count()
     if k and np.isfinite(cut):
         found = kth_smallest(noisy.select((-F.col("noisy")).alias("v")), "v", k - 1)
-        return Selection(weights, base, -found), noisy
-    return Selection(weights, base, -np.inf), noisy
+        return Selection(weights, base, -found, temperature), noisy
+    return Selection(weights, base, -np.inf, temperature), noisy
 
 
 def keep_selected(docs: DataFrame, selection: Selection) -> DataFrame:
     """The selected rows of ``docs``, all columns as they were."""
     name = free_name(docs, "weight")
     weighed = with_weight(docs, selection.weights, name)
-    noisy = _noisy(F.col(name), F.col("doc_id").cast("long"), selection.cut)
+    noisy = _noisy(F.col(name), F.col("doc_id").cast("long"), selection.cut, selection.temperature)
     return weighed.filter(noisy >= F.lit(selection.threshold)).drop(name)
 
 

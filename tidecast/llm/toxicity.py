@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: lower case, look-alike letters and digits to the
-letters they stand for, punctuation to spaces.  An Aho-Corasick automaton then
+Texts are folded first: lower case, accents and invisible characters dropped,
+look-alike letters, digits and signs to the letters they stand for, punctuation
+to spaces.  An Aho-Corasick automaton then
 finds all lexicon entries at the start of words in one pass.  At each word the
 longest entry counts; exception phrases are entries of weight zero, so they
 shield what they contain.  The weights' sum, normalised by the text's length,
@@ -9,13 +10,16 @@ gives the score.
 
 Lexicon, exceptions and the scale of the score are learned from a bounded
 sample of labelled documents: words and word beginnings that are much more
-frequent in toxic than in other texts, and longer forms of them that are not.
+frequent in toxic than in other texts, and longer forms of them and phrases
+that begin with them that are not.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -25,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.frames import id_and_text
+from tidecast.session import cut_lineage
 
 LABELLED_ROWS = 8_000
-MAX_ENTRIES = 4_000
 THRESHOLD = 0.3
 BEGINNINGS = range(4, 9)
 MIN_TOXIC_DOCS = 3
@@ -37,18 +41,40 @@ MIN_DEVIATIONS = 5.0
 _STANDS_FOR = dict(zip("0134578@", "oieastba", strict=True)) | dict(
     zip("аеорсухіјѕԁԛαενικορτυ", "aeopcyxijsdqaevikoptu", strict=True))
 _FOLD = {i: " " for i in range(128) if not chr(i).isalnum()}
+_FOLD |= {i: None for i in (*range(0x300, 0x370), 0xAD, *range(0x200B, 0x2010), 0x2060, 0xFEFF)}
 _FOLD |= {ord(a): b for a, b in _STANDS_FOR.items()} | {ord(c): " " for c in "«»…–—“”’‘„¿¡·"}
 
 
+# Signs that stand for a letter only beside or between letters.
+_DOLLAR = re.compile(r"(?<=[^\W\d_])\$+|\$+(?=[^\W\d_])")
+_STROKE = re.compile(r"(?<=[^\W\d_])!(?=[^\W\d_])")
+
+
 def fold(text: str) -> str:
     """Folded words, one space before, between and after them."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFKD", text)
+    if "$" in text:
+        text = _DOLLAR.sub(lambda m: "s" * len(m[0]), text)
+    if "!" in text:
+        text = _STROKE.sub("i", text)
     return " " + " ".join(text.lower().translate(_FOLD).split()) + " "
 
 
+def _forms(word: str) -> set[str]:
+    """A word, closed by a space, and its beginnings."""
+    return {f" {word} "} | {f" {word[:n]}" for n in BEGINNINGS if len(word) >= n}
+
+
 def _entries(folded: str) -> set[str]:
-    """Words, closed by a space, and word beginnings of a folded text."""
-    words = set(folded.split())
-    return {f" {w[:32]} " for w in words} | {f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n}
+    return set().union(*(_forms(w) for w in set(folded.split())))
+
+
+def _phrases(folded: str, first: set[str]) -> set[str]:
+    """Word pairs of which the first word has an entry of ``first``."""
+    words = folded.split()
+    telling = {w for w in set(words) if not first.isdisjoint(_forms(w))}
+    return {f" {a} {b} " for a, b in zip(words, words[1:]) if a in telling}
 
 
 @dataclass(frozen=True)
@@ -85,13 +111,13 @@ def _sampled(docs: DataFrame, marked: dict[int, int]) -> DataFrame:
     return docs.join(F.broadcast(known), "doc_id").filter("text is not null").select("toxic", "text")
 
 
-def _entry_counts(sample: DataFrame) -> DataFrame:
+def _entry_counts(sample: DataFrame, entries_of: Callable[[str], set[str]]) -> DataFrame:
     """``(entry, toxic, clean)``: in how many toxic and other documents each entry is."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for b in batches:
             for toxic, text in zip(b.column(0).to_pylist(), b.column(1), strict=True):
-                counts[toxic].update(_entries(fold(text.as_py())))
+                counts[toxic].update(entries_of(fold(text.as_py())))
         entries = list(counts[0] | counts[1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(entries, pa.string()), pa.array([counts[1][e] for e in entries], pa.int64()),
@@ -101,24 +127,29 @@ def _entry_counts(sample: DataFrame) -> DataFrame:
             .groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def _choose_entries(counts: DataFrame, toxic_docs: int, clean_docs: int) -> dict[str, float]:
-    """Log rate ratios of entries far more frequent in toxic texts, and their exceptions."""
+def _choose_entries(sample: DataFrame, toxic_docs: int, clean_docs: int) -> dict[str, float]:
+    """Log rate ratios of words and beginnings far more frequent in toxic texts, and their exceptions.
+
+    An exception is a longer form of an entry, or a pair of words of which the
+    first has one, that toxic texts don't have more often than others.
+    """
+    counts = cut_lineage(_entry_counts(sample, _entries))
     rate = (F.col("clean") + 0.5) / (clean_docs + 1)
     expected = rate * toxic_docs
     scored = counts.filter(F.col("toxic") >= MIN_TOXIC_DOCS).select(
         "entry", ((F.col("toxic") - expected) / F.sqrt(expected + 0.25)).alias("deviations"),
         (F.log((F.col("toxic") + 0.5) / (toxic_docs + 1)) - F.log(rate)).alias("weight"))
     chosen = {r["entry"]: r["weight"] for r in
-              scored.filter((F.col("deviations") >= MIN_DEVIATIONS) & (F.col("weight") >= 1))
-              .orderBy(F.desc("deviations"), "entry").limit(MAX_ENTRIES).collect()}
+              scored.filter((F.col("deviations") >= MIN_DEVIATIONS) & (F.col("weight") >= 1)).collect()}
+    if not chosen:
+        return chosen
     begins = [F.substring("entry", 1, n + 1).isin([e for e in chosen if len(e) == n + 1])
               for n in BEGINNINGS if any(len(e) == n + 1 for e in chosen)]
-    if begins:
-        longer = F.greatest(*begins, F.lit(False)) & ~F.col("entry").isin(list(chosen))
-        usual = (F.col("clean") >= MIN_TOXIC_DOCS) & (F.col("toxic") <= expected)
-        chosen |= {r["entry"]: 0.0 for r in counts.filter(longer & usual)
-                   .orderBy(F.desc("clean"), "entry").limit(MAX_ENTRIES).collect()}
-    return chosen
+    longer = counts.filter(F.greatest(*begins, F.lit(False), F.lit(False)) & ~F.col("entry").isin(list(chosen)))
+    first = set(chosen)
+    phrases = _entry_counts(sample, lambda folded: _phrases(folded, first))
+    usual = (F.col("clean") >= MIN_TOXIC_DOCS) & (F.col("toxic") <= expected)
+    return chosen | {r["entry"]: 0.0 for r in longer.union(phrases).filter(usual).select("entry").collect()}
 
 
 def _fit_scale(x: np.ndarray, y: np.ndarray) -> tuple[float, ...]:
@@ -150,7 +181,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, exceptions: Iterable[str]
     if not toxic:
         return Lexicon({}, (0.0, 0.0, 0.0, -30.0))
     sample = _sampled(docs, marked)
-    weights = _choose_entries(_entry_counts(sample), toxic, len(marked) - toxic)
+    weights = _choose_entries(sample, toxic, len(marked) - toxic)
     weights |= {fold(e): 0.0 for e in exceptions}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ megabytes, which bounds the memory of a task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -114,6 +114,18 @@ def window_hashes(words: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
     return mix(total)
 
 
+def run_hasher(words: np.ndarray) -> Callable[[int], np.ndarray]:
+    """A function from a length to the hashes of all runs of so many words, by their first word.
+
+    Each call costs the same whatever the length.
+    """
+    n = len(words)
+    power, inverse = _powers(1 << max(22, n.bit_length()))
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(words * power[:n], out=total[1:])
+    return lambda size: mix((total[size:] - total[:n + 1 - size]) * inverse[:n + 1 - size])
+
+
 def shingle_set(words: np.ndarray, windows: np.ndarray | None = None) -> np.ndarray:
     """Sorted distinct shingle hashes of one text.
 
