@@ -61,19 +61,18 @@ def fold(text: str) -> str:
     return " " + " ".join(text.lower().translate(_FOLD).split()) + " "
 
 
-def _forms(word: str) -> set[str]:
-    """A word, closed by a space, and its beginnings."""
-    return {f" {word} "} | {f" {word[:n]}" for n in BEGINNINGS if len(word) >= n}
-
-
 def _entries(folded: str) -> set[str]:
-    return set().union(*(_forms(w) for w in set(folded.split())))
+    """Words, closed by a space, and word beginnings of a folded text."""
+    words = set(folded.split())
+    return {f" {w} " for w in words} | {f" {w[:n]}" for w in words for n in BEGINNINGS if len(w) >= n}
 
 
 def _phrases(folded: str, first: set[str]) -> set[str]:
-    """Word pairs of which the first word has an entry of ``first``."""
+    """Word pairs of which the first word, or a beginning of it, is in ``first``."""
     words = folded.split()
-    telling = {w for w in set(words) if not first.isdisjoint(_forms(w))}
+    beginnings = {e[1:] for e in first if not e.endswith(" ")}
+    whole = {e.strip() for e in first if e.endswith(" ")}
+    telling = {w for w in set(words) if w in whole or any(w[:n] in beginnings for n in BEGINNINGS)}
     return {f" {a} {b} " for a, b in zip(words, words[1:]) if a in telling}
 
 
