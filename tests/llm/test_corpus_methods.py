@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from conftest import spark
-from tidecast.llm import decontaminate, fingerprints, quality, toxicity
+from tidecast.llm import decontaminate, fingerprints, pseudonyms, quality, toxicity
 
 
 def plain_tiles(doc, item):
@@ -106,3 +106,32 @@ def test_phrases_and_long_words_are_learned(spark):
     assert min(scores[1], scores[3]) > 0.3 > max(scores[2], scores[4])
     empty = toxicity.learn_lexicon(docs.limit(0), labels)
     assert toxicity.toxicity_scores(docs.limit(0), empty).count() == 0
+
+
+def test_one_number_has_one_pseudonym_in_every_spelling(spark):
+    # Made-up card, phone and account numbers.
+    same = [["4539578763621486", "4539 5787 6362 1486", "4539-5787-6362-1486"],
+            ["+14155550132", "+1 (415) 555-0132", "+1 415 555 0132", "(415) 555-0132", "415-555-0132"],
+            ["+49 171 2345678", "0171 2345678", "01712345678", "+491712345678"],
+            ["DE89370400440532013000", "DE89 3704 0044 0532 0130 00"], ["GB82 WEST 1234 5698 7654 32"]]
+    rows = spark.createDataFrame([(i, v, f"call {v}, or") for i, own in enumerate(same) for v in own],
+                                 "number int, value string, text string").coalesce(1)
+    found = {}
+    for r in rows.select("*", pseudonyms.pseudonymise(F.col("text"), "key").alias("p")).collect():
+        got = r["p"]["text"][5:-4]
+        assert r["p"]["found"] == 1 and got != r["value"] and len(got) == len(r["value"])
+        bare = "".join(c for c in got if c.isalnum())
+        found.setdefault(r["number"], set()).add(bare[-9:])
+        if r["number"] > 2:
+            assert int("".join(str(int(c, 36)) for c in bare[4:] + bare[:4])) % 97 == 1 and bare[:2] == r["value"][:2]
+    assert all(len(v) == 1 for v in found.values())
+
+
+def test_plain_numbers_and_wrong_accounts_stay(spark):
+    texts = ["700 000 000 people", "DE88370400440532013000", "AB12 CDEF GHIJ", "1 200 000", "in 2024"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in rows.select(pseudonyms.pseudonymise(F.col("text"), "key")["text"]).collect()] == texts
+
+
+def test_the_key_is_drawn_once(spark):
+    assert pseudonyms.private_key(spark) == pseudonyms.private_key(spark) and len(pseudonyms.private_key(spark)) == 64

@@ -1,10 +1,12 @@
 """Format-preserving pseudonyms for personal data, built from column expressions only.
 
-Card numbers, phone numbers, IPv4 addresses, dates, mail addresses and access
-keys are found by pattern and validated.  Each is then permuted within its own
+Card numbers, bank accounts, phone numbers, IPv4 addresses, dates, mail addresses
+and access keys are found by pattern and validated.  Each is then permuted within its own
 format by a keyed Feistel network, so that equal values get equal pseudonyms in
 every document, different values different ones, and the text keeps its form:
 a card number keeps a right check digit, a date stays a date of the calendar.
+Of cards, accounts and phone numbers only the bare characters count, so one number
+has one pseudonym however it is spaced, and a phone number also with or without its country code.
 Dates are found with the year, month or day first if all parts are digits and the
 year has four.  Phone numbers are found with a country code, or in the national
 forms of North America, Germany, France and Spain.
@@ -12,10 +14,14 @@ forms of North America, Germany, France and Spain.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.llm.fingerprints import _let
+from tidecast.session import shared_dir
+from tidecast.sources.tables import read_if_written
 
 ROUNDS = 8
 
@@ -29,7 +35,10 @@ PHONE = "|".join((
     r"0[1-9](?:[ .-]\d\d){4}",
     r"(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{1,3} ?[ /-] ?)(?:\d{5,8}|\d{3,4}[ -]\d{3,5})",
     r"0[1-9]\d{8,10}",
-    r"[6-9]\d\d(?:[ .-]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}"))
+    r"[6-9]\d\d(?![ .]\d{3}[ .]000)(?:[ .-]\d{3}){2}|[6-9]\d\d(?:[ .-]\d\d){3}"))
+#: Country calling codes: one digit, two, or else three.
+COUNTRY = r"(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+ACCOUNT = r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 ADDRESS = r"(?:\d{1,3}\.){3}\d{1,3}"
 _YEAR, _MONTH, _DAY = r"(?:19|20)\d\d", "(?:1[0-2]|0?[1-9])", r"(?:3[01]|[12]\d|0?[1-9])"
 DATE = "|".join(f"{_YEAR}{m}{_MONTH}{m}{_DAY}|{_DAY}{m}{_MONTH}{m}{_YEAR}|{_MONTH}{m}{_DAY}{m}{_YEAR}"
@@ -38,7 +47,7 @@ _END = r"(?![-/.]?\d)"
 # Unbroken digits, or the groups printed on cards.  More groups of four may belong to a second number.
 CARD = (r"\d{13,19}|\d{4}[ -]\d{6}[ -]\d{4,5}|\d{4}(?:-\d{4}){3}(?:-\d{3})?"
         rf"|\d{{4}}(?: \d{{4}}){{2}} \d{{4}}(?: \d{{4}}{_END}(?! \d{{5}}))*(?: \d{{3}}{_END}(?! \d))?")
-_PATTERN = (rf"{MAIL}|{SECRET}|(?=[\d+(])(?<![\d.])(?:{DATE}|{PHONE}|{ADDRESS}|{CARD})(?![\d]|\.\d)")
+_PATTERN = (rf"{MAIL}|{SECRET}|(?<![A-Za-z0-9]){ACCOUNT}(?![A-Za-z0-9])|(?=[\d+(])(?<![\d.])(?:{DATE}|{PHONE}|{ADDRESS}|{CARD})(?![\d]|\.\d)")
 _FIRST_DAY = "1900-01-01"
 _DATE_SIDE = 270  # 270 * 270 days from the first day reach into 2099
 
@@ -87,6 +96,14 @@ def permute_characters(value: Column, key: str) -> Column:
     return _let(done, lambda s: F.concat(s["l"], s["r"]))
 
 
+def _respaced(value: Column, kind: str, new: Column) -> Column:
+    """``value`` with its characters of ``kind`` replaced by those of ``new``, in order."""
+    def place(c: Column, i: Column) -> Column:
+        at = F.char_length(F.regexp_replace(F.substring(value, F.lit(1), i + 1), f"[^{kind}]", ""))
+        return F.when(c.rlike(f"[{kind}]"), F.substring(new, at, F.lit(1))).otherwise(c)
+    return F.array_join(F.transform(F.filter(F.split(value, ""), lambda c: c != ""), place), "")
+
+
 def _luhn_sum(digits: Column) -> Column:
     """The check sum of digits whose last one is a check digit."""
     n = F.char_length(digits)
@@ -119,9 +136,10 @@ def _numbers(value: Column) -> Column:
 def _card(value: Column, key: str) -> Column:
     """All digits but the last permuted, the last made to fit; not a card number: as it is."""
     def replace(v: Column) -> Column:
-        body = permute_characters(F.substring(v, F.lit(1), F.char_length(v) - 1), key)
-        return _let(body, lambda b: F.concat(b, F.pmod(F.lit(10) - _luhn_sum(
-            F.concat(F.regexp_replace(b, "[^0-9]", ""), F.lit("0"))) % 10, F.lit(10)).cast("string")))
+        digits = F.regexp_replace(v, "[^0-9]", "")
+        body = permute_characters(F.substring(digits, F.lit(1), F.char_length(digits) - 1), key)
+        return _respaced(v, "0-9", _let(body, lambda b: F.concat(b, F.pmod(
+            F.lit(10) - _luhn_sum(F.concat(b, F.lit("0"))) % 10, F.lit(10)).cast("string"))))
 
     def number(v: Column) -> Column:
         mark = F.regexp_extract(v, "^[ -]?", 0)
@@ -129,6 +147,34 @@ def _card(value: Column, key: str) -> Column:
     return F.array_join(F.transform(_numbers(value), number), "")
 
 
+def _remainder(account: Column) -> Column:
+    """What an account number leaves by 97, its first four characters last and letters as 10 to 35."""
+    moved = F.concat(F.substring(account, F.lit(5), F.char_length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0), lambda r, c: F.when(
+        c.between("0", "9"), r * 10 + c.cast("int")).otherwise(r * 100 + F.ascii(c) - 55) % 97)
+
+
+def _account(value: Column, key: str) -> Column:
+    """All but the country permuted, the check digits made to fit; a wrong check sum: as it is."""
+    def replace(bare: Column) -> Column:
+        country = F.substring(bare, 1, 2)
+        body = permute_characters(F.substring(bare, F.lit(5), F.char_length(bare)), key)
+        new = _let(body, lambda b: F.concat(country, F.lpad(
+            (F.lit(98) - _remainder(F.concat(country, F.lit("00"), b))).cast("string"), 2, "0"), b))
+        return F.when(_remainder(bare) == 1, _respaced(value, "A-Z0-9", new)).otherwise(value)
+    return _let(F.replace(value, F.lit(" "), F.lit("")), replace)
+
+
+def _phone(value: Column, key: str) -> Column:
+    """The national number permuted but for its first digit; country code and a zero before it stay."""
+    digits = F.regexp_replace(value, "[^0-9]", "")
+    code = F.regexp_extract(value, rf"^\+({COUNTRY})", 1)
+    national = F.regexp_replace(F.substring(digits, F.char_length(code) + 1, F.char_length(digits)), "^0+", "")
+    return _let(national, lambda n: _respaced(value, "0-9", F.concat(
+        F.substring(digits, F.lit(1), F.char_length(digits) - F.char_length(n) + 1),
+        permute_characters(F.substring(n, F.lit(2), F.char_length(n)), key))))
+
+
 def _address(value: Column, key: str) -> Column:
     """An IPv4 address permuted among all addresses; a part over 255: as it is."""
     parts = F.transform(F.split(value, r"\."), lambda x: x.cast("long"))
@@ -191,7 +237,8 @@ def pseudonym(value: Column, key: str) -> Column:
             .when(value.rlike(f"^(?:{SECRET})$"), _after(value, r"AKIA|[A-Za-z_]+ ?[=:] ?\"?", key))
             .when(value.rlike(f"^(?:{DATE})$"), _date(value, key))
             .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
-            .when(value.rlike(f"^(?:{PHONE})$"), _after(value, r"\+\d{1,3}(?=[ .(-])[ .-]?|\(?0|\d|", key))
+            .when(value.rlike(f"^(?:{ACCOUNT})$"), _account(value, key))
+            .when(value.rlike(f"^(?:{PHONE})$"), _phone(value, key))
             .otherwise(_card(value, key)))
 
 
@@ -208,8 +255,22 @@ def pseudonymise(text: Column, key: str) -> Column:
                   ).otherwise(F.struct(text.alias("text"), F.lit(0).alias("found")))
 
 
+def private_key(spark: SparkSession) -> str:
+    """The key of the setting ``tidecast.pseudonym.key``, or else one that is drawn once for the shared folder.
+
+    Whoever has it can undo the pseudonyms, so protect the folder like the data.
+    """
+    key = spark.conf.get("tidecast.pseudonym.key", None)
+    if key:
+        return key
+    path = f"{shared_dir(spark)}/pseudonym-key"
+    if read_if_written(spark, path) is None:
+        spark.createDataFrame([(secrets.token_hex(32),)], "key string").coalesce(1).write.mode("ignore").parquet(path)
+    return spark.read.parquet(path).agg(F.min("key")).first()[0]
+
+
 def pseudonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ``documents`` table under pseudonyms: ``doc_id``, ``text``, ``found``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    key = spark.conf.get("tidecast.pseudonym.key", "tidecast")
-    return docs.select("doc_id", pseudonymise(F.col("text"), key).alias("p")).select("doc_id", "p.text", "p.found")
+    return docs.select("doc_id", pseudonymise(F.col("text"), private_key(spark)).alias("p")).select(
+        "doc_id", "p.text", "p.found")
