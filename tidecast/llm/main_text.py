@@ -3,23 +3,26 @@
 For every element of a page's tree, the density is its characters per tag,
 lowered by the share of characters and tags that belong to links.  The element
 whose text and children have the largest sum of densities is the core of the
-page; if one part of it holds most of its text, that part is.  An article around
-the core is the main text as a whole.  Without one, the tree is searched from the
-body down to the core, and what lies beside that path is left out, except
-headings and paragraphs, and further sections where the text is spread over
-several.  Sections need a heading or the smallest density found on the path; lists
-of links stay out.  A single section much smaller than the core can't be told from a
-notice and is left out too.
+page; if one part of it holds most of its text, that part is.  The tree is
+searched from the body down to the core, and what lies beside that path is left
+out, except headings and paragraphs, and further sections where the text is spread
+over several.  Sections need a heading or the smallest density found on the path;
+lists of links stay out.  A single section much smaller than the core can't be told
+from a notice and is left out too.  The tag ``article`` only settles a near tie:
+where an article around the core holds almost all text that the page has left,
+nothing beside it is taken.
 
 Menus, notices, forms and the like are left out by their tags, roles and class
 names before anything is measured.  A name or role, or a form, says nothing
-where it is on a heading or on most of the page's text.
+where it is on a heading or on most of the page's text.  An
+advert stays out even then if a heading with text stands elsewhere.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -38,6 +41,7 @@ _LEFT_OUT_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disclaimer disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related "
     "replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+_ADVERTS = set("ad ads advert advertisement adverts promo promotion sponsor sponsored".split())
 # Sections with these names are often longer than the main text.
 _LONG_NAMES = set("comment comments consent cookie cookies disqus replies reply respond".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -48,6 +52,9 @@ _TEXTS = _BLOCK - _FRAMES
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _ROOTS = set("article body div section table ul ol dl main blockquote".split())
 
+# Share of the page's text from which an article is taken as a whole.
+NEAR_TIE = 0.9
+
 
 class _Page(HTMLParser):
     """A page's elements, parents before children, and its text with the element of each piece."""
@@ -56,6 +63,7 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.out = ["html"], [0], [False]
         self.open = [0]
+        self.n_open = Counter[str]()
         self.pieces: list[tuple[int, str | None]] = []
         self.names: dict[int, set[str]] = {}
         self.feed(html)
@@ -63,7 +71,7 @@ class _Page(HTMLParser):
         self._leave_out_by_name()
 
     def _is_left_out(self, tag: str) -> bool:
-        return tag in _LEFT_OUT or tag == "header" and not any(self.tags[i] in ("article", "main") for i in self.open)
+        return tag in _LEFT_OUT or tag == "header" and not (self.n_open["article"] or self.n_open["main"])
 
     def _telling_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """Names, roles and the tag ``form`` that mark an element as something beside the main text."""
@@ -76,24 +84,27 @@ class _Page(HTMLParser):
     def _leave_out_by_name(self) -> None:
         """Leave out elements by name, unless they, or all with that name together, hold most of the text.
 
-        What lies beside the page's first article, or else its ``main``, is left out however long it is.
+        What lies beside the page's longest article, or else its ``main``, is left out however long it is.
         """
         if not self.names:
             return
         n = len(self.tags)
-        size, titles, in_link = [0] * n, [0] * n, [False] * n
+        size, titles, in_link, named = [0] * n, [0] * n, [False] * n, [False] * n
         for i in range(1, n):
             in_link[i] = self.tags[i] == "a" or in_link[self.parents[i]]
+            named[i] = i in self.names or named[self.parents[i]]
             titles[i] = int(self.tags[i] == "h1")
         for i, text in self.pieces:
             if text and not in_link[i]:
                 size[i] += len("".join(text.split()))
+        unnamed = {self.tags[i] in _HEADINGS for i in range(n) if size[i] and not named[i]}
+        titled_text = len(unnamed) == 2
         for i in range(n - 1, 0, -1):
             size[self.parents[i]] += size[i]
             titles[self.parents[i]] += titles[i]
 
-        main = next((i for tag in ("article", "main") for i in range(n)
-                     if self.tags[i] == tag and size[i] and not self.out[i]), 0)
+        main = max((i for i in range(n) if self.tags[i] in ("article", "main") and size[i]),
+                   key=lambda i: (self.tags[i] == "article", size[i], -i), default=0)
         near = [i == main for i in range(n)]
         for i in range(main + 1, n):
             near[i] = near[self.parents[i]]
@@ -102,6 +113,8 @@ class _Page(HTMLParser):
             near[main] = True
 
         def is_most(chars: int, name: str, titled: int) -> bool:
+            if name in _ADVERTS and titled_text and not titled:
+                return False
             return chars > size[0] * (0.9 if name in _LONG_NAMES and not titled else 0.5)
 
         telling = {i: names for i, names in self.names.items()
@@ -122,11 +135,12 @@ class _Page(HTMLParser):
             self.out[i] = self.out[i] or self.out[self.parents[i]] or bool(names)
 
     def _leave(self, depth: int) -> None:
+        self.n_open.subtract(self.tags[i] for i in self.open[depth:])
         del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         ends = _CLOSES.get(tag, {"p"} if tag in _BLOCK else set())
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if any(self.n_open[t] for t in ends) else ():
             inner = self.tags[self.open[depth]]
             if inner in ends:
                 self._leave(depth)
@@ -145,9 +159,10 @@ class _Page(HTMLParser):
             self.pieces.append((parent, " "))
         if tag not in _VOID:
             self.open.append(len(self.tags) - 1)
+            self.n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.n_open[tag] else ():
             if self.tags[self.open[depth]] == tag:
                 self._leave(depth)
                 break
@@ -224,7 +239,7 @@ def _main_elements(page: _Page) -> list[bool]:
     while path[-1]:
         path.append(page.parents[path[-1]])
     inside = [False] * n
-    article = next((i for i in path if page.tags[i] == "article"), None)
+    article = next((i for i in path if page.tags[i] == "article" and m.plain(i) >= NEAR_TIE * m.plain(0)), None)
     if article is not None:
         inside[article] = True
     else:
