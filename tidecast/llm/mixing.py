@@ -4,9 +4,9 @@ Source token shares are raised to an exponent between 0 (all sources equal)
 and 1 (as in the corpus) and normalised.  The exponent is found by bisection:
 the flattest mix in which no source is repeated too often, or the one with a
 given entropy.  The weights are then realised by block permutations: each
-source's documents are dealt into blocks in an order shuffled by a key, whole
-passes over the source are taken as often as its token budget allows, and the
-rest of the budget is met by the first blocks of one more pass.
+source's documents are dealt into blocks by a key, whole passes over the source,
+each with its own order of blocks, are taken as often as its token budget allows,
+and the rest of the budget is met by the first blocks of one more pass.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from tidecast.llm.frames import uniform
 from tidecast.session import cut_lineage
 
 MAX_REPEATS = 2.0
-BLOCKS = 1024
+BLOCKS = 1024  # a power of two, so that every odd step meets all blocks
 _SEED = 6
 
 
@@ -91,13 +91,20 @@ def _plan(dealt: DataFrame, max_repeats: float | None, target_entropy: float | N
         (F.col("wanted") - F.col("end.upto") + F.col("end.tokens")) / F.col("end.tokens")).alias("last_share"))
 
 
+def _place_in_pass() -> F.Column:
+    """Where a block comes in a whole pass: an odd step through all blocks, drawn by source and copy."""
+    drawn = F.xxhash64("source", "copy", F.lit(_SEED))
+    step, start = 2 * F.pmod(drawn, F.lit(BLOCKS // 2)) + 1, F.pmod(F.shiftright(drawn, 32), F.lit(BLOCKS))
+    return F.pmod(F.col("block") * step + start, F.lit(BLOCKS))
+
+
 def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS,
                 target_entropy: float | None = None, budget: int | None = None) -> DataFrame:
     """The rows of the mix as ``(row, tokens, block, copy)``.
 
     ``row`` is the row of ``docs`` as a struct; it comes as often as the mix
-    takes it, numbered from 0 in ``copy``.  ``block`` is its block in the
-    shuffled order of its source, which is the order of each pass.  ``budget``
+    takes it, numbered from 0 in ``copy``.  ``block`` is the place of its block in
+    that pass over its source; every pass has another order.  ``budget``
     is the number of tokens wanted; without it the source that the mix favours
     least is taken exactly once, so that no document is lost.  A null source is
     a source of its own.  A source without any words is taken once.  No text is
@@ -113,7 +120,9 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = MAX_REPEATS,
         & (uniform(F.col("row.doc_id"), seed=_SEED + 1) < F.col("last_share")))
     copies = F.coalesce(F.col("passes") + partial.cast("int"), F.lit(1))
     return (dealt.join(F.broadcast(plan), "source", "left").withColumn("copies", copies).filter("copies > 0")
-            .select("row", "tokens", "block", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("copy")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+            .select("row", "tokens", F.when(F.col("copy") < F.col("passes"), _place_in_pass()).otherwise(
+                F.col("block")).alias("block"), "copy"))
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
