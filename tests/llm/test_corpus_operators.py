@@ -10,6 +10,7 @@ import os
 import random
 import re
 import sys
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +136,16 @@ def test_shards_keep_equal_texts_together_and_number_without_gaps(spark):
     assert sharding.shard_slots(docs.limit(0)).count() == 0
 
 
+def test_each_whole_pass_over_a_source_has_its_own_order(spark):
+    docs = spark.range(2100).selectExpr("id doc_id", "'a b' text", "if(id < 2000, 'big', 'small') source")
+    mixed = mixing.mix_sources(docs, 3.5).filter("row.source = 'small'").collect()
+    passes = [{r["row"]["doc_id"]: r["block"] for r in mixed if r["copy"] == c} for c in range(4)]
+    assert [len(p) for p in passes[:3]] == [100] * 3 and 40 <= len(passes[3]) <= 60
+    assert len({len(set(p.values())) for p in passes[:3]}) == 1 and all(0 <= b < 1024 for p in passes for b in p.values())
+    orders = [sorted(p, key=lambda d: (p[d], d)) for p in passes[:3]]
+    assert orders[0] != orders[1] != orders[2] != orders[0]
+
+
 def test_mix_meets_the_repetition_limit(spark):
     docs = spark.createDataFrame([(i, "a b c d", "big" if i < 800 else None if i < 900 else "small")
                                   for i in range(1000)] + [(1000, None, "silent")],
@@ -242,6 +253,39 @@ def test_rollup_applies_each_batch_once(spark, tmp_path):
     assert [tuple(r) for r in rollup.totals().collect()] == [("v", "b", "en", 2, 9)]
 
 
+def test_rollup_equals_a_recount_after_many_batches_and_merges(spark, tmp_path):
+    cols = "doc_id long, tokenizer string, source string, lang string, tokens long"
+    draw = random.Random(5)
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path), merge_after=2)
+    state = {}
+    for batch in range(6):
+        rows = [(i, "v", draw.choice([None, "a", "b"]), "en", draw.choice([None, 0, 3, 8]))
+                for i in draw.sample(range(12), 7 if batch else 12)]
+        assert rollup.commit(batch, spark.createDataFrame(rows, cols))
+        state |= {r[0]: r for r in rows}
+    want = {}
+    for _, tokenizer, source, lang, tokens in state.values():
+        if tokens is not None:
+            n, total = want.get((tokenizer, source, lang), (0, 0))
+            want[tokenizer, source, lang] = (n + 1, total + tokens)
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in rollup.totals().collect()} == want
+    assert len(rollup._tables()) == 2 and not rollup.commit(0, spark.createDataFrame(rows, cols))
+
+
+def test_small_batch_reads_only_the_parts_of_its_documents(spark, tmp_path):
+    cols = "doc_id long, tokenizer string, source string, lang string, tokens long"
+    rollup = token_rollup.TokenRollup(spark, str(tmp_path))
+    rollup.commit(1, spark.range(3000).selectExpr("id doc_id", "'v' tokenizer", "'a' source", "'en' lang", "2L tokens"))
+    # Every part but that of document 7 becomes unreadable.
+    part = spark.range(7, 8).select(token_rollup._part("id", "id")).first()[0]
+    for folder in (tmp_path / "entries").glob("table=*/part=*"):
+        for file in folder.glob("*.parquet") if folder.name != f"part={part}" else ():
+            file.write_text("not a table")
+            (folder / f".{file.name}.crc").unlink(missing_ok=True)
+    rollup.commit(2, spark.createDataFrame([(7, "v", "a", "en", 5)], cols))
+    assert [tuple(r) for r in rollup.totals().collect()] == [("v", "a", "en", 3000, 6003)]
+
+
 def test_rollup_counts_each_row_without_an_id(spark, tmp_path):
     cols = "doc_id long, tokenizer string, source string, lang string, tokens long"
     rollup = token_rollup.TokenRollup(spark, str(tmp_path))
@@ -299,6 +343,37 @@ def test_main_text_in_many_parts_of_one_name_is_kept_and_long_comments_are_not()
     assert main_text.main_text(page) == "Dry."
 
 
+def test_density_chooses_the_main_text_whatever_the_tags():
+    story = f"<h1>Flood</h1><p>{RIVER[0]}</p><p>{RIVER[1]}</p>"
+    teasers = "<article><p>A dry year.</p></article><article><p>Cold nights.</p></article>"
+    for page in (f"<div>{story}</div><div>{teasers}</div>", f"<div>{teasers}</div><article>{story}</article>",
+                 f"<article>{story}</article>", f"<div>{story}</div>"):
+        assert main_text.main_text(f"<body>{page}</body>").split("\n") == ["Flood", *RIVER]
+    # An advert longer than the text under a heading.
+    for tag in ("article", "div"):
+        page = f"<body><div class=ad>{RIVER[0]}</div><{tag}><h1>Flood</h1><p>Dry.</{tag}></body>"
+        assert main_text.main_text(page) == "Flood\nDry."
+
+
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_main_text_of_every_page_is_the_same_without_its_article_tag(spark, tag):
+    pages = spark.read.parquet(data_dir("sf0.01/pages.parquet"), data_dir("odd/pages.parquet"))
+    renamed = pages.withColumn("html", F.regexp_replace("html", f"(?i)<(/?){tag}\\b", "<$1div"))
+    texts = [sorted((r["page_id"] or 0, r["text"]) for r in main_text.extract_main_text(p).collect())
+             for p in (pages, renamed)]
+    assert texts[0] == texts[1]
+
+
+def test_unclosed_tags_take_time_in_proportion():
+    def seconds(n):
+        start = time.process_time()
+        main_text.main_text("<p>" + "<b>x</i><br>" * n)
+        return time.process_time() - start
+
+    seconds(100)
+    assert seconds(32000) < 30 * seconds(4000)
+
+
 def test_pipeline_runs_on_odd_tables(spark):
     out = corpus_pipeline.run(spark, data_dir("odd"))
     assert out.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard"]

@@ -2,9 +2,12 @@
 
 Each committed batch leaves signed entries per document (an insert counts up, a
 delete down, a revised count does both) and their sums per group.  Totals are
-the sums of those small group files, so a change costs as much as the documents
-it touches, not the corpus.  A batch counts once its number is in the commit
-log; repeating it, or an attempt that broke off before that, changes nothing.
+the sums of those small group files.  Entries are stored in parts by a hash of the
+document, and a batch reads only the parts that its documents are in.  Every few
+batches the stored entries are merged into larger tables, by levels, so that an
+entry is rewritten a few times however many batches follow.  A batch counts once
+its number is in the commit log; repeating it, or an attempt that broke off before
+that, changes nothing.
 """
 
 from __future__ import annotations
@@ -18,11 +21,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidecast.session import cut_lineage
+
 GROUP = ["tokenizer", "source", "lang"]
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _ENTRIES = "doc_id long, tokenizer string, source string, lang string, documents long, tokens long"
-_COMMITS = "batch long, attempt string"
+# A merge has no batch number, and names the tables that it replaces.
+_COMMITS = "batch long, table string, level int, merged array<string>"
+PARTS = 256
+MERGE_AFTER = 16
+
+
+def _part(doc_id: str, row: str) -> F.Column:
+    """The part of an entry; entries without an id are never looked up and go by ``row``."""
+    return F.pmod(F.when(F.col(doc_id).isNull(), F.xxhash64(row)).otherwise(F.xxhash64(doc_id)), F.lit(PARTS)).cast("int")
 
 
 def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
@@ -51,22 +64,49 @@ def count_tokens(docs: DataFrame, rank_file: str) -> DataFrame:
 
 
 class TokenRollup:
-    """A rollup stored in a shared folder; one writer at a time."""
+    """A rollup stored in a shared folder; one writer at a time.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path.rstrip("/")
+    Tables that a merge has replaced stay in the folder, unread.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, merge_after: int = MERGE_AFTER) -> None:
+        self.spark, self.path, self.merge_after = spark, path.rstrip("/"), merge_after
         # An empty write makes the log exist, and adds no row to one that does.
         spark.createDataFrame([], _COMMITS).write.mode("append").parquet(f"{self.path}/commits")
 
-    def _committed(self) -> dict[int, str]:
-        log = self.spark.read.schema(_COMMITS).parquet(f"{self.path}/commits")
-        return {r[0]: r[1] for r in log.groupBy("batch").agg(F.min("attempt")).collect()}
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(_COMMITS).parquet(f"{self.path}/commits")
 
-    def _read(self, kind: str) -> DataFrame:
-        paths = [f"{self.path}/{kind}/{a}" for a in self._committed().values()]
+    def _record(self, batch: int | None, table: str, level: int, merged: list[str]) -> None:
+        self.spark.createDataFrame([(batch, table, level, merged)], _COMMITS).coalesce(1).write.mode("append").parquet(
+            f"{self.path}/commits")
+
+    def _tables(self) -> dict[str, int]:
+        """The tables in use, with their levels: fewer than ``merge_after`` of each level."""
+        replaced = self._log().select(F.explode("merged").alias("table"))
+        return {r["table"]: r["level"] for r in self._log().join(replaced, "table", "left_anti").collect()}
+
+    def _read(self, kind: str, tables: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{kind}/table={t}" for t in tables]
         if not paths:
-            return self.spark.createDataFrame([], _ENTRIES)
-        return self.spark.read.schema(_ENTRIES).parquet(*paths)
+            return self.spark.createDataFrame([], f"{_ENTRIES}, part int")
+        return (self.spark.read.schema(f"{_ENTRIES}, part int").option("basePath", f"{self.path}/{kind}")
+                .parquet(*paths).drop("table"))
+
+    def _write(self, entries: DataFrame, name: str) -> str:
+        """Write entries, cut into parts, and their totals as a new table."""
+        table = f"{name}-{uuid.uuid4().hex[:12]}"
+        entries.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/entries/table={table}")
+        (_summed(self._read("entries", [table]), GROUP).coalesce(1)
+         .write.parquet(f"{self.path}/totals/table={table}"))
+        return table
+
+    def _merge_full_levels(self) -> None:
+        level = 0
+        while len(full := [t for t, at in self._tables().items() if at == level]) >= self.merge_after:
+            entries = _summed(self._read("entries", full), ["doc_id", *GROUP, "part"])
+            self._record(None, self._write(entries, f"level{level + 1}"), level + 1, full)
+            level += 1
 
     def commit(self, batch: int, changes: DataFrame) -> bool:
         """Apply a batch of changes once; returns whether it was new.
@@ -78,28 +118,31 @@ class TokenRollup:
         a ``doc_id`` counts as a new document of its own, which can't be revised or
         deleted later; with null ``tokens`` it changes nothing.
         """
-        if batch in self._committed():
+        if not self._log().filter(F.col("batch") == batch).isEmpty():
             return False
         key = ["doc_id", "tokenizer"]
-        state = F.struct("tokens", "source", "lang")
         row = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-        new = changes.withColumn("row", row).groupBy(*key, "row").agg(F.max(state).alias("new")).drop("row")
-        old = (self._read("entries").join(new.select(*key), key, "left_semi").groupBy(*key, "source", "lang")
-               .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")).filter("documents != 0"))
-        order = [*key, "source", "lang", "documents", "tokens"]
-        signed = old.withColumns({"documents": -F.col("documents"), "tokens": -F.col("tokens")}).select(*order).union(
-            new.filter("new.tokens is not null").select(
-                *key, "new.source", "new.lang", F.lit(1).cast("long").alias("documents"), "new.tokens"))
-        attempt = f"{batch}-{uuid.uuid4().hex[:12]}"
-        signed.write.parquet(f"{self.path}/entries/{attempt}")
-        (self.spark.read.parquet(f"{self.path}/entries/{attempt}").groupBy(*GROUP)
-         .agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
-         .write.parquet(f"{self.path}/totals/{attempt}"))
-        self.spark.createDataFrame([(batch, attempt)], _COMMITS).coalesce(1).write.mode("append").parquet(
-            f"{self.path}/commits")
+        new = cut_lineage(changes.withColumn("row", row).groupBy(*key, "row")
+                          .agg(F.max(F.struct("tokens", "source", "lang")).alias("new"))
+                          .withColumn("part", _part("doc_id", "row")).drop("row"))
+        signed = new.filter("new.tokens is not null").select(
+            *key, "new.source", "new.lang", F.lit(1).cast("long").alias("documents"), "new.tokens", "part")
+        if tables := self._tables():
+            known = new.filter("doc_id is not null")
+            parts = [r["part"] for r in known.select("part").distinct().collect()]
+            stored = self._read("entries", tables).filter(F.col("part").isin(parts))
+            old = _summed(stored.join(known.select(*key), key, "left_semi"), ["doc_id", *GROUP, "part"])
+            signed = signed.unionByName(old.withColumns({"documents": -F.col("documents"), "tokens": -F.col("tokens")}))
+        self._record(batch, self._write(signed, f"batch{batch}"), 0, [])
+        self._merge_full_levels()
         return True
 
     def totals(self) -> DataFrame:
         """``tokenizer, source, lang, documents, tokens`` of all groups that have documents."""
-        return (self._read("totals").groupBy(*GROUP).agg(F.sum("documents").alias("documents"),
-                                                         F.sum("tokens").alias("tokens")).filter("documents != 0"))
+        return _summed(self._read("totals", self._tables()), GROUP).filter("documents != 0")
+
+
+def _summed(entries: DataFrame, by: list[str]) -> DataFrame:
+    """Entries added up, without those that cancel out."""
+    return (entries.groupBy(*by).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
+            .filter("documents != 0 or tokens != 0"))
