@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,3 +37,20 @@ def number_within(df: DataFrame, group: str, *order: str | Column, name: str = "
     first = numbered.groupBy(F.col(group).alias("__group")).agg(F.min("__number").alias("__first"))
     return (numbered.join(first, F.col(group).eqNullSafe(F.col("__group")))
             .withColumn(name, F.col("__number") - F.col("__first") + 1).drop("__number", "__group", "__first"))
+
+
+def running_totals(df: DataFrame, group: str, order: str, sums: Sequence[str]) -> DataFrame:
+    """``df`` with ``<name>_upto`` for each of ``sums``: its total within ``group`` up to the row, in ``order``.
+
+    ``group`` and ``order`` together name a row, and neither is null.  Rows are dealt into sorted
+    ranges, so a group may span many tasks; only one row per group and range meets
+    the others of its group.  The result builds on a checkpoint.
+    """
+    placed = cut_lineage(df.repartitionByRange(group, order).withColumn("__range", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(group, "__range").agg(*[F.sum(s).alias(s) for s in sums])
+              .select(group, "__range", *[F.coalesce(F.sum(s).over(before), F.lit(0)).alias(f"__{s}") for s in sums]))
+    within = Window.partitionBy(group, "__range").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return (placed.withColumns({f"{s}_upto": F.sum(s).over(within) for s in sums}).join(starts, [group, "__range"])
+            .withColumns({f"{s}_upto": F.col(f"{s}_upto") + F.col(f"__{s}") for s in sums})
+            .drop("__range", *[f"__{s}" for s in sums]))

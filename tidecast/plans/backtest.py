@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidecast.operators import as_known
 from tidecast.operators import evaluate as ev
 from tidecast.operators import forecast as fc
+from tidecast.operators import sales_ranges
 from tidecast.operators.profile import CURRENT_HISTORY_SQL
 from tidecast.operators.splits import (
     HOLDOUT_SPLIT_SQL_TEMPLATE, expanding_folds as folds_of, fold_bounds,
@@ -55,6 +56,14 @@ def forecast_seasonal_naive(spark: SparkSession, data_dir: str, period: int = 7,
     return fc.one_model(f, "seasonal_naive")
 
 
+def forecast_sales_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Horizon sales as weekly repeats, with ranges that held 80 % of past sales, for orders and safety stock."""
+    return sales_ranges.sales_ranges(history(spark, data_dir), table(spark, data_dir, "forecast_horizon"))
+
+
+FORECAST_SALES_RANGES_SQL = sales_ranges.SALES_RANGES_SQL_TEMPLATE.format(history=CURRENT_HISTORY_SQL)
+
+
 def naive_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = ev.series_metrics(naive_scored(spark, data_dir))
     return ev.rank_models(metrics).select("store_nbr", "family", "model", "rmse", "mae", "mape",

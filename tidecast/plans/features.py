@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidecast.functions.calendar import calendar_columns
+from tidecast.operators import drift
 from tidecast.operators import features as feat
 from tidecast.operators.history import HISTORY_COLUMNS, latest_report
 from tidecast.operators.profile import CURRENT_HISTORY_SQL
@@ -161,6 +162,15 @@ def write_feature_tables(spark: SparkSession, data_dir: str, out_dir: str) -> di
     return paths
 
 
+def horizon_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which model features look different on the days to forecast than in training, furthest apart first."""
+    raw, codes = table(spark, data_dir, "daily_sales"), label_codes(spark, data_dir)
+    sides = [table(spark, data_dir, n) for n in ("stores", "oil_prices", "holiday_events", "store_traffic")]
+    return drift.feature_drift(
+        feat.training_features(raw, *sides, codes=codes),
+        feat.horizon_features(table(spark, data_dir, "forecast_horizon"), raw, *sides, codes=codes))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str, features=LINEAR_FEATURES) -> DataFrame:
     return feat.feature_matrix(build_training_features(spark, data_dir), features)
 
@@ -233,6 +243,9 @@ SELECT r.id, r.date, r.store_nbr, r.family, r.onpromotion, r.city, r.state, r.ty
        win.sales_rolling_std_30
 FROM r JOIN win ON r.id = win.id AND win.is_horizon"""
 
+HORIZON_FEATURE_DRIFT_SQL = drift.FEATURE_DRIFT_SQL_TEMPLATE.format(
+    training=TRAINING_FEATURES_SQL, horizon=HORIZON_FEATURES_SQL)
+
 # The refreshed feature table's checked columns equal the full build.
 INCREMENTAL_REFRESH_SQL = f"""
 SELECT id, date, store_nbr, family, sales, sales_lag_1, sales_rolling_mean_7

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidecast.operators import events
 from tidecast.operators import history as hist
+from tidecast.operators import missing_sales as gaps
 from tidecast.operators import profile as prof
 from tidecast.operators.ordering import number_rows
 from tidecast.plans.inputs import history, table, write_and_read
@@ -138,6 +139,14 @@ def series_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return prof.series_inventory(history(spark, data_dir))
 
 
+def missing_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods without reports of each series: closed stores, lost reports and the sales they may have held."""
+    return gaps.missing_periods(history(spark, data_dir))
+
+
+MISSING_SALES_REPORT_SQL = gaps.MISSING_PERIODS_SQL_TEMPLATE.format(history=prof.CURRENT_HISTORY_SQL)
+
+
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each kind of event changes the sales of the stores it applies to."""
     return events.holiday_impact(history(spark, data_dir), table(spark, data_dir, "stores"),
