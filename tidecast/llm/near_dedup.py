@@ -17,6 +17,7 @@ first meet in a shingle too late in their orders to be similar are left out unse
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -34,6 +35,7 @@ BINS = 128
 BAND_BINS = 4
 FIRST_HUBS = 16
 HUB_GROWTH = 64
+_BAND = 1.01 * 100 / SIMILARITY_PERCENT  # similar sets are at most one band of sizes apart
 _SEED = 2
 
 _BIN_STARTS = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BINS.bit_length() + 1)
@@ -174,15 +176,18 @@ def _later_candidates(open_buckets: DataFrame, done: DataFrame, hubs: int) -> Da
 
     Two sets have nothing in common before the first shingle they share, so the
     smaller ``rest`` there must be enough for their sizes.  The smaller set of a
-    similar pair always leads.
+    similar pair always leads, and the larger is at most 4/3 of it: nodes only meet
+    heads of their own band of sizes and the one below.
     """
+    band = F.floor(F.log("total") / math.log(_BAND))
     heads = open_buckets.filter((F.col("place") <= hubs) & F.col("leads")).select(
+        F.explode(F.array(band, band + 1)).alias("band"),
         "bucket", F.col("node").alias("hub"), F.col("component").alias("hub_component"),
         F.col("total").alias("hub_total"), F.col("rest").alias("hub_rest"))
     enough = (F.least("rest", "hub_rest") * (100 + SIMILARITY_PERCENT)
               >= (F.col("total") + F.col("hub_total")) * SIMILARITY_PERCENT)
     larger = F.expr("(total, node) > (hub_total, hub) and component != hub_component")
-    return (open_buckets.join(heads, "bucket").filter(larger & enough)
+    return (open_buckets.withColumn("band", band).join(heads, ["bucket", "band"]).filter(larger & enough)
             .select(F.greatest("node", "hub").alias("node"), F.least("node", "hub").alias("hub"))
             .distinct().join(done, ["node", "hub"], "left_anti"))
 
