@@ -129,34 +129,28 @@ def seasonal_cv(h: DataFrame, periods=(7, 14, 28), k: int = 3,
                 keys=("store_nbr", "family"), dates: DataFrame | None = None) -> DataFrame:
     """Seasonal naive cross-validated on k expanding time folds, one row per period.
 
-    Each history row is tagged with every fold it takes part in (at most k
-    copies); steps, positions and training statistics are window values per
-    fold and series over one shuffle of the history by series, so no join or
-    further shuffle is needed before the final per-fold aggregate.  ``dates`` may be any table with the same distinct
-    dates as ``h`` (the raw feed has them: the history keeps every key).
+    A series is one array of days, bounded by the span of dates.  Each fold takes
+    its training mean and last values from it, and only the days it validates on
+    become rows again, so there is one shuffle by series and no copy of training
+    rows.  ``dates`` may be any table with the same distinct dates as ``h`` (the raw
+    feed has them: the history keeps every key).
     """
-    bounds = F.broadcast(fold_bounds(h if dates is None else dates, k))
-    role = (F.when(F.col("date") < F.col("start"), F.lit("train"))
-            .when(F.col("date") <= F.col("end"), F.lit("validate")))
-    # One shuffle by series, before the fold copies are made; every window
-    # below partitions by a superset of the series key and reuses it.
-    tagged = (h.select(*keys, "date", "sales").repartition(*keys).crossJoin(bounds)
-              .withColumn("role", role).filter(F.col("role").isNotNull()))
-    w = Window.partitionBy("fold", *keys, "role").orderBy(F.col("date").desc())
-    tagged = (tagged.withColumn("_rn", F.row_number().over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("fold", *keys, "role"))))
-    deepest = max(periods)
-    series = Window.partitionBy("fold", *keys)
-    is_train = F.col("role") == "train"
-    recent = F.when(is_train & (F.col("_rn") <= deepest), F.struct(F.col("_rn"), F.col("sales")))
-    rows = (tagged.select(
-        "fold", "role", F.col("sales").alias("actual"),
-        (F.col("_n") - F.col("_rn") + 1).alias("h"),
-        F.avg(F.when(is_train, F.col("sales"))).over(series).alias("train_mean"),
-        F.count_if(is_train).over(series).alias("n_train"),
-        F.sort_array(F.collect_list(recent).over(series)).alias("_recent"))
-        .filter((F.col("role") == "validate") & (F.col("n_train") > 0))
-        .withColumn("recent", F.transform("_recent", lambda r: r["sales"])))
+    bounds = fold_bounds(h if dates is None else dates, k).agg(
+        F.collect_list(F.struct("fold", "start", "end")).alias("folds"))
+    newest_first = F.sort_array(F.collect_list(F.struct("date", "sales")), asc=False)
+    folds = (h.groupBy(*keys).agg(newest_first.alias("days")).crossJoin(F.broadcast(bounds))
+             .select("days", F.explode("folds").alias("f"))
+             .select("f.fold", F.filter("days", lambda d: d["date"] < F.col("f.start")).alias("train"),
+                     F.filter("days", lambda d: d["date"].between(F.col("f.start"), F.col("f.end"))).alias("validate"))
+             .filter((F.size("train") > 0) & (F.size("validate") > 0)))
+    known = F.filter(F.col("train.sales"), lambda x: x.isNotNull())
+    total = F.aggregate(known, F.lit(0.0), lambda a, x: a + x)
+    rows = (folds.select("fold", "validate", F.size("train").alias("n_train"),
+                         F.try_divide(total, F.size(known)).alias("train_mean"),
+                         F.slice(F.col("train.sales"), 1, max(periods)).alias("recent"))
+            .select("fold", "n_train", "train_mean", "recent", F.size("validate").alias("n"),
+                    F.posexplode("validate.sales").alias("back", "actual"))
+            .withColumn("h", F.col("n") - F.col("back")))
     preds = F.array(*[F.struct(
         F.lit(p).alias("period"),
         F.when(F.col("n_train") < p, F.col("train_mean"))
