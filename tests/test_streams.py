@@ -153,3 +153,13 @@ def test_horizon_scores_equal_the_batch_whatever_the_arrival_order(spark):
         "id", F.col("prediction").alias("sales"))
     assert len(got) == len(ids)
     assert_rows_close(got, [tuple(r) for r in batch.collect()])
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    from tidecast.plans import streams
+
+    raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
+    raw.repartition(5).write.parquet(f"{tmp_path}/in/daily_sales.parquet")
+    for job, out in ((streams.stream_daily_totals, "totals"),):
+        assert job(spark, f"{tmp_path}/in", f"{tmp_path}/{out}").count() > 0
+        assert [n for n in os.listdir(f"{tmp_path}/{out}/{out}") if n.startswith("batch_id=")] == ["batch_id=0"]

@@ -30,10 +30,18 @@ from tidecast.operators.history import HISTORY_COLUMNS, current_history, midnigh
 from tidecast.sources.tables import SCHEMAS, read_if_written
 
 
-def sales_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The raw feed as a stream, bound to the declared schema."""
-    return (spark.readStream.schema(SCHEMAS["daily_sales"])
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+BATCH_SIZE = 1 << 30  # bytes
+
+
+def sales_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The raw feed as a stream, bound to the declared schema.
+
+    Without ``files_per_batch`` a micro-batch takes files up to ``BATCH_SIZE``
+    together, so the number of batches follows the feed's size and not how many
+    files it came in.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(SCHEMAS["daily_sales"]).option(*limit).parquet(path)
 
 
 def _write_batch(batch: DataFrame, batch_id: int, log_path: str) -> None:
@@ -114,7 +122,7 @@ def stored_table(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def run_upsert(spark: SparkSession, source: str, log_path: str, checkpoint: str,
-               files_per_batch: int = 1) -> None:
+               files_per_batch: int | None = 1) -> None:
     """Drain the feed into the report log (available data only, then stop)."""
     q = (sales_stream(spark, source, files_per_batch).writeStream
          .foreachBatch(lambda df, i: _write_batch(df, i, log_path))
@@ -192,7 +200,7 @@ def _newest(written: DataFrame) -> DataFrame:
 
 
 def run_daily_totals(spark: SparkSession, source: str, totals_path: str, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int | None = 1) -> None:
     """Emit, per micro-batch, the updated total of every date it touches."""
     q = (total_deltas(sales_stream(spark, source, files_per_batch)).writeStream
          .outputMode("update")
@@ -309,7 +317,7 @@ def _count_batch(tags: DataFrame, batch_id: int, out_path: str) -> None:
 
 
 def run_monitor(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                files_per_batch: int = 1) -> None:
+                files_per_batch: int | None = 1) -> None:
     """Per micro-batch partial counts per arrival day; state holds seen ids per key."""
     q = (tagged_arrivals(sales_stream(spark, source, files_per_batch)).writeStream
          .outputMode("update")
