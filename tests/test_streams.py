@@ -160,6 +160,7 @@ def test_small_files_share_a_batch(spark, tmp_path):
 
     raw = read_input(spark, data_dir("sf0.001"), "daily_sales")
     raw.repartition(5).write.parquet(f"{tmp_path}/in/daily_sales.parquet")
-    for job, out in ((streams.stream_daily_totals, "totals"), (streams.stream_late_arrival_monitor, "monitor")):
+    for job, out in ((streams.stream_daily_totals, "totals"), (streams.stream_late_arrival_monitor, "monitor"),
+                     (streams.stream_sales_upsert, "log")):
         assert job(spark, f"{tmp_path}/in", f"{tmp_path}/{out}").count() > 0
         assert [n for n in os.listdir(f"{tmp_path}/{out}/{out}") if n.startswith("batch_id=")] == ["batch_id=0"]
