@@ -103,3 +103,17 @@ def test_arima_finds_the_lowest_of_several_valleys():
         a, b, _ = learners.fit_arima111(y)
         best = learners._arma_sse(np.diff(y), np.array([a]), np.array([b]))[0][0]
         assert best <= learners._arma_sse(np.diff(y), p, q)[0].min() * (1 + 1e-9), (i, phi, theta)
+
+
+def test_innovations_pass_the_series_once_per_theta(monkeypatch):
+    d, passed = np.random.default_rng(2).normal(size=101), []
+    decayed = learners._less_decayed
+    monkeypatch.setattr(learners, "_less_decayed", lambda x, theta: passed.append(len(theta)) or decayed(x, theta))
+    phi, theta = (g.ravel() for g in np.meshgrid(np.linspace(-0.9, 0.9, 7), [-0.999, 0.0, 0.3]))
+    sse, last = learners._arma_sse(d, phi, theta)
+    assert max(passed) == 3
+    for i, (p, q) in enumerate(zip(phi, theta, strict=True)):
+        e = [0.0]
+        for t in range(1, len(d)):
+            e.append(d[t] - p * d[t - 1] - q * e[-1])
+        assert (sse[i], last[i]) == pytest.approx((np.square(e).sum(), e[-1]), rel=1e-9)
