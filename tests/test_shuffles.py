@@ -34,3 +34,21 @@ def test_traffic_is_joined_before_the_window_columns(spark):
 def test_standardized_rows_are_not_shuffled_after_their_features(spark):
     rows = models.standardize_features(spark, data_dir("sf0.001"))
     assert not any("sales_rolling" in columns for _, columns in shuffled(rows))
+
+
+def without_broadcasts(spark, query) -> list[tuple[str, str]]:
+    """The shuffles that carry sales, with every side table too large to broadcast."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        return [(keys, columns) for keys, columns in shuffled(query()) if "sales#" in columns]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_the_feed_is_shuffled_once_for_reports_windows_and_traffic(spark):
+    names = ("daily_sales", "oil_prices", "holiday_events", "store_traffic")
+    raw, oil, events, traffic = (read_input(spark, data_dir("sf0.001"), n) for n in names)
+    found = without_broadcasts(spark, lambda: feat.with_traffic(
+        feat.clustered_history(raw).select("*", *feat.lag_columns(), *feat.rolling_columns()), traffic))
+    assert [keys.split("#")[0] for keys, _ in found] == ["store_nbr"]
