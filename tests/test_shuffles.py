@@ -52,3 +52,8 @@ def test_the_feed_is_shuffled_once_for_reports_windows_and_traffic(spark):
     found = without_broadcasts(spark, lambda: feat.with_traffic(
         feat.clustered_history(raw).select("*", *feat.lag_columns(), *feat.rolling_columns()), traffic))
     assert [keys.split("#")[0] for keys, _ in found] == ["store_nbr"]
+
+
+def test_linear_fits_do_not_shuffle_their_feature_rows(spark):
+    found = shuffled(models.forecast_linear(spark, data_dir("sf0.001")))
+    assert not any("sales_lag" in columns or "sales_rolling" in columns for _, columns in found)
