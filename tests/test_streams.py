@@ -3,6 +3,7 @@ resume after a stop without losing or doubling a batch."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import assert_rows_close, data_dir
 from tidecast.operators.history import current_history
 from tidecast.operators.profile import daily_totals
+from tidecast.plans import streams
 from tidecast.sources.tables import read_input
 from tidecast.streaming import sales_stream as ss
 
@@ -164,3 +166,10 @@ def test_small_files_share_a_batch(spark, tmp_path):
                      (streams.stream_sales_upsert, "log")):
         assert job(spark, f"{tmp_path}/in", f"{tmp_path}/{out}").count() > 0
         assert [n for n in os.listdir(f"{tmp_path}/{out}/{out}") if n.startswith("batch_id=")] == ["batch_id=0"]
+
+
+def test_months_touched_by_new_reports_follow_from_the_history_alone(spark):
+    days = [(dt.date(2024, 1, 1) + dt.timedelta(days=i), 1, "A", dt.datetime(2024, 6, 2 if i == 40 else 1)) for i in range(120)]
+    current = spark.createDataFrame(days, "date date, store_nbr long, family string, recorded_at timestamp")
+    assert streams._touched_months(current, dt.datetime(2024, 6, 1)) == [dt.date(2024, 2, 1), dt.date(2024, 3, 1)]
+    assert streams._touched_months(current, dt.datetime(2024, 6, 2)) == []
