@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 
 from conftest import assert_same, data_dir
@@ -80,3 +81,25 @@ def test_running_totals_span_many_ranges(spark):
         want[v] = total[g]
     got = ordering.running_totals(rows.repartition(5), "g", "v", ["n"])
     assert {r["v"]: r["n_upto"] for r in got.collect()} == want
+
+
+def test_drift_looks_between_the_edges_and_shuffles_few_values(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    sides = {"t": [draw.normal(size=4000), draw.integers(0, 9, 4000), draw.normal(size=4000)],
+             "h": [draw.normal(0.3, 1, 700), draw.integers(0, 7, 700), draw.normal(size=700)]}
+    sides = {k: np.round(np.column_stack(v).astype(float), 7) for k, v in sides.items()}
+    sides["h"][:9, 0] = sides["t"][:9, 0]
+    train, horizon = (spark.createDataFrame(sides[k].tolist(), "a double, b double, c double") for k in "th")
+    want = {}
+    for i, name in enumerate("abc"):
+        at = np.unique(np.concatenate([sides["t"][:, i], sides["h"][:, i]]))
+        upto = [np.searchsorted(np.sort(s[:, i]), at, side="right") / len(s) for s in (sides["t"], sides["h"])]
+        want[name] = np.abs(upto[0] - upto[1]).max()
+    looked_at = []
+    totals = drift.running_totals
+    monkeypatch.setattr(drift, "running_totals", lambda rows, *a, **b: looked_at.append(rows.count()) or totals(rows, *a, **b))
+    for edges in (200, 3):
+        monkeypatch.setattr(drift, "EDGES", edges)
+        got = {r["feature"]: r["distance"] for r in drift.feature_drift(train, horizon, ["a", "b", "c"]).collect()}
+        assert got == pytest.approx(want, abs=1e-12)
+    assert 0 < looked_at[0] < 4700  # of about 9,400 different values

@@ -2,22 +2,103 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidecast.operators.ordering import running_totals
 from tidecast.spec import MODEL_FEATURES
 
 DIGITS = 7
+#: Each feature's values are first counted between those of so many horizon rows.
+EDGES = 1000
+#: More than the places that a feature's values can have.
+PLACES = 10 * EDGES
+DRIFT_SCHEMA = ("feature string, train_mean double, horizon_mean double, train_zero_share double, "
+                "horizon_zero_share double, distance double, rank int")
 
 
-def _value_counts(rows: DataFrame, features: Sequence[str], side: str) -> DataFrame:
-    values = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.round(F.coalesce(
-        F.col(f).cast("double"), F.lit(0.0)), DIGITS).alias("value")) for f in features]))
-    return (rows.select(values.alias("v")).select("v.*").groupBy("feature", "value")
-            .agg(F.count("*").alias("n")).withColumn("side", F.lit(side)))
+def comparable(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
+    """The features as doubles, nulls as 0, rounded to seven decimals."""
+    whole = {name for name, kind in rows.dtypes if kind in ("int", "bigint", "smallint", "tinyint")}
+    values = {f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in features}
+    return rows.select(*[(v if f in whole else F.round(v, DIGITS)).alias(f) for f, v in values.items()])
+
+
+def _places(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """``2 * i + 1`` for a value equal to edge i, ``2 * i`` for one between it and the edge before."""
+    above = np.searchsorted(edges, values)
+    return 2 * above + (np.append(edges, np.nan)[above] == values)
+
+
+def _counts(rows: DataFrame, edges: list[np.ndarray]) -> list[tuple[np.ndarray, float]]:
+    """Per feature, how many rows have a value at each place, and the sum of all values."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [np.zeros((2, 2 * len(e) + 1)) for e in edges]
+        for b in batches:
+            for (n, sums), column, e in zip(found, b.columns, edges, strict=True):
+                values = column.to_numpy()
+                place = _places(values, e)
+                n += np.bincount(place, minlength=len(n))
+                sums += np.bincount(place, values, minlength=len(n))
+        for i, (n, sums) in enumerate(found):
+            at = np.flatnonzero(n)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), i)), pa.array(at), pa.array(n[at].astype(np.int64)),
+                                              pa.array(sums[at])], ["feature", "place", "n", "total"])
+
+    counts, totals = [np.zeros(2 * len(e) + 1, np.int64) for e in edges], [0.0] * len(edges)
+    for i, place, n, total in (rows.mapInArrow(count, "feature long, place long, n long, total double")
+                               .groupBy("feature", "place").agg(F.sum("n"), F.sum("total")).collect()):
+        counts[i][place] = n
+        totals[i] += total
+    return list(zip(counts, totals, strict=True))
+
+
+def _values_at(rows: DataFrame, edges: list[np.ndarray], wanted: dict[int, np.ndarray], side: str) -> DataFrame:
+    """``(at, value, side, n)`` of the values at the wanted places, ``at`` naming feature and place."""
+    def select(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for i, places in wanted.items():
+                values = b.column(i).to_numpy()
+                place = _places(values, edges[i])
+                value, first, n = np.unique(values[np.isin(place, places)], return_index=True, return_counts=True)
+                at = place[np.isin(place, places)][first] + i * PLACES
+                yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int64)), pa.array(value), pa.array(n.astype(np.int64))],
+                                                 ["at", "value", "n"])
+
+    return rows.mapInArrow(select, "at long, value double, n long").withColumn("side", F.lit(side))
+
+
+def _distances(train: DataFrame, horizon: DataFrame, edges: list[np.ndarray], counts: list[tuple]) -> list[float]:
+    """Per feature the largest difference between the shares of rows up to any value.
+
+    Between two edges both shares only grow, which bounds their difference there.
+    Only where that bound exceeds the largest difference found at the edges, and both
+    sides have rows, is every single value looked at.
+    """
+    sizes = [int(n.sum()) for n in counts[0]]
+    largest, wanted, before = [], {}, []
+    for i, (t, h) in enumerate(counts):
+        upto = np.cumsum(t), np.cumsum(h)
+        (t1, h1), (t0, h0) = [[c / n for c, n in zip(x, sizes)] for x in (upto, (upto[0] - t, upto[1] - h))]
+        largest.append(float(np.abs(t1 - h1).max()))
+        unsure = np.flatnonzero((np.maximum(t1 - h0, h1 - t0) > largest[i]) & (t > 0) & (h > 0) & (np.arange(len(t)) % 2 == 0))
+        if len(unsure):
+            wanted[i] = unsure
+            before += [(int(i * PLACES + p), i, int(upto[0][p] - t[p]), int(upto[1][p] - h[p])) for p in unsure]
+    if wanted:
+        values = _values_at(train, edges, wanted, "train").union(_values_at(horizon, edges, wanted, "horizon"))
+        each = values.groupBy("at", "value").agg(*[
+            F.sum(F.when(F.col("side") == s, F.col("n")).otherwise(0)).alias(s) for s in ("train", "horizon")])
+        starts = F.broadcast(train.sparkSession.createDataFrame(before, "at long, feature int, t long, h long"))
+        apart = F.abs((F.col("train_upto") + F.col("t")) / sizes[0] - (F.col("horizon_upto") + F.col("h")) / sizes[1])
+        for i, distance in (running_totals(each, "at", "value", sums=("train", "horizon")).join(starts, "at")
+                            .groupBy("feature").agg(F.max(apart)).collect()):
+            largest[i] = max(largest[i], distance)
+    return largest
 
 
 def feature_drift(train: DataFrame, horizon: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
@@ -25,24 +106,24 @@ def feature_drift(train: DataFrame, horizon: DataFrame, features: Sequence[str]
 
     The distance is the largest difference between the shares of rows up to any value: 0
     for equal distributions, 1 for ones that don't overlap.  Nulls count as 0, and values
-    are rounded to seven decimals.  Rows are counted by value before the shuffle, and
-    the counts are added up along sorted ranges of values, so that a feature with
-    as many values as rows is spread over many tasks.
+    are rounded to seven decimals.  Both tables are read a few times, so large ones should be
+    stored.  Rows are counted where they are; only values near the largest difference are shuffled.
     """
-    sides = _value_counts(train, features, "train").union(_value_counts(horizon, features, "horizon"))
-    counts = sides.groupBy("feature", "value").agg(*[
-        F.sum(F.when(F.col("side") == s, F.col("n")).otherwise(0)).alias(s) for s in ("train", "horizon")])
-    upto = running_totals(counts, "feature", "value", sums=("train", "horizon"))
-    n = {s: F.sum(s) for s in ("train", "horizon")}
-    rows = upto.groupBy("feature").agg(
-        *[(F.sum(F.col("value") * F.col(s)) / n[s]).alias(f"{s}_mean") for s in n],
-        *[(F.sum(F.when(F.col("value") == 0, F.col(s)).otherwise(0)) / n[s]).alias(f"{s}_zero_share") for s in n],
-        *[n[s].alias(f"n_{s}") for s in n])
-    distance = F.max(F.abs(F.col("train_upto") / F.col("n_train") - F.col("horizon_upto") / F.col("n_horizon")))
-    far = upto.join(F.broadcast(rows), "feature").groupBy("feature").agg(distance.alias("distance"))
-    rank = F.row_number().over(Window.orderBy(F.desc("distance"), "feature"))
-    return rows.join(far, "feature").select(
-        "feature", "train_mean", "horizon_mean", "train_zero_share", "horizon_zero_share", "distance", rank.alias("rank"))
+    train, horizon = comparable(train, features), comparable(horizon, features)
+    # Any edges give the same result; those of rows in hashed order have few rows between them.
+    found = np.array(horizon.orderBy(F.xxhash64(*features)).limit(EDGES).collect(), float).reshape(-1, len(features))
+    # Zero is always an edge, so the rows that have it are counted by themselves.
+    edges = [np.unique(np.append(0.0, values)) for values in found.T]
+    sides = list(zip(_counts(train, edges), _counts(horizon, edges), strict=True))
+    if not all(n.sum() for n, _ in sides[0]):
+        raise ValueError("both sides need rows")
+    distances = _distances(train, horizon, edges, [(t[0], h[0]) for t, h in sides])
+    rows = []
+    for f, e, both, distance in zip(features, edges, sides, distances, strict=True):
+        zero = 2 * int(np.searchsorted(e, 0.0)) + 1
+        rows.append((f, *(float(total / n.sum()) for n, total in both), *(float(n[zero] / n.sum()) for n, _ in both), distance))
+    ranked = sorted(rows, key=lambda r: (-r[5], r[0]))
+    return train.sparkSession.createDataFrame([(*r, i) for i, r in enumerate(ranked, 1)], DRIFT_SCHEMA)
 
 
 FEATURE_DRIFT_SQL_TEMPLATE = f"""
