@@ -6,6 +6,7 @@ import re
 
 from conftest import data_dir
 from tidecast.operators import features as feat
+from tidecast.operators import history as hist
 from tidecast.plans import models
 from tidecast.sources.tables import read_input
 
@@ -57,3 +58,9 @@ def test_the_feed_is_shuffled_once_for_reports_windows_and_traffic(spark):
 def test_linear_fits_do_not_shuffle_their_feature_rows(spark):
     found = shuffled(models.forecast_linear(spark, data_dir("sf0.001")))
     assert not any("sales_lag" in columns or "sales_rolling" in columns for _, columns in found)
+
+
+def test_accepted_rows_are_shuffled_once_by_id(spark):
+    raw, stores = (read_input(spark, data_dir("sf0.001"), n) for n in ("daily_sales", "stores"))
+    accepted, _ = hist.validate_sales(raw, stores)
+    assert [keys.split("#")[0] for keys, columns in shuffled(accepted) if columns.count("#") > 1] == ["id"]
