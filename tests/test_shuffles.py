@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 from conftest import data_dir
 from tidecast.operators import features as feat
 from tidecast.operators import history as hist
-from tidecast.plans import models
+from tidecast.plans import features, models
 from tidecast.sources.tables import read_input
 
 
@@ -64,3 +65,10 @@ def test_accepted_rows_are_shuffled_once_by_id(spark):
     raw, stores = (read_input(spark, data_dir("sf0.001"), n) for n in ("daily_sales", "stores"))
     accepted, _ = hist.validate_sales(raw, stores)
     assert [keys.split("#")[0] for keys, columns in shuffled(accepted) if columns.count("#") > 1] == ["id"]
+
+
+def test_the_matrix_needs_no_stored_feature_table(spark, small):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("training-features-*"))
+    assert features.feature_matrix(spark, small).columns == ["id", "features", "label"]
+    assert set(shared.glob("training-features-*")) == before
