@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -117,3 +118,12 @@ def test_innovations_pass_the_series_once_per_theta(monkeypatch):
         for t in range(1, len(d)):
             e.append(d[t] - p * d[t - 1] - q * e[-1])
         assert (sse[i], last[i]) == pytest.approx((np.square(e).sum(), e[-1]), rel=1e-9)
+
+
+def test_search_for_arima_settings_needs_little_more_than_the_series():
+    y = np.cumsum(np.random.default_rng(3).normal(size=20_000))
+    tracemalloc.start()
+    learners.fit_arima111(y)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 * y.nbytes  # one copy of the series per setting would be 84 and more

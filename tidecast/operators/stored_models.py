@@ -8,7 +8,7 @@ that table, so scoring needs no Python and no new fit.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +21,8 @@ PERIOD = 7
 MODELS_SCHEMA = ("store_nbr long, family string, model string, backtest_rmse double, replay array<double>, "
                  "level double, difference double, decay double, start double, span double, knots array<double>, "
                  "trend array<double>, season array<double>")
+_ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "double": pa.float64(), "array<double>": pa.list_(pa.float64())}
+_ARROW_SCHEMA = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (c.split() for c in MODELS_SCHEMA.split(", "))])
 
 
 def _fit(model: str, day: np.ndarray, sales: np.ndarray) -> dict:
@@ -48,10 +50,11 @@ def _backtest(day: np.ndarray, sales: np.ndarray, size: int) -> dict[str, float]
     return {k: v for k, v in scores.items() if np.isfinite(v)}
 
 
-def best_model(series: pd.DataFrame, size: int = HOLDOUT_SIZE) -> pd.DataFrame:
+def best_model(series: pa.Table, size: int = HOLDOUT_SIZE) -> pa.Table:
     """One row of ``MODELS_SCHEMA`` for one series (store_nbr, family, day, sales)."""
-    series = series.sort_values("day")
-    day, sales = series["day"].to_numpy(), series["sales"].to_numpy(float)
+    day, sales = series["day"].to_numpy(), series["sales"].to_numpy().astype(float)
+    order = np.argsort(day)
+    day, sales = day[order], sales[order]
     scores = _backtest(day, sales, size) if len(sales) > size else {}
     # Equal to 12 digits is a tie, which the name decides.
     model = min(scores, key=lambda k: (float(f"{scores[k]:.11e}"), k)) if scores else "mean"
@@ -61,17 +64,16 @@ def best_model(series: pd.DataFrame, size: int = HOLDOUT_SIZE) -> pd.DataFrame:
             raise ValueError("not finite")
     except (ValueError, IndexError, np.linalg.LinAlgError):
         model, fit = "mean", _fit("mean", day, sales)
-    row = {"store_nbr": series["store_nbr"].iloc[0], "family": series["family"].iloc[0], "model": model,
+    row = {"store_nbr": series["store_nbr"][0].as_py(), "family": series["family"][0].as_py(), "model": model,
            "backtest_rmse": scores.get(model), **fit}
-    return pd.DataFrame([[row.get(c.split()[0]) for c in MODELS_SCHEMA.split(", ")]],
-                        columns=[c.split()[0] for c in MODELS_SCHEMA.split(", ")])
+    return pa.Table.from_pylist([row], schema=_ARROW_SCHEMA)
 
 
 def fit_best_models(history: DataFrame) -> DataFrame:
     """The best model of every series of the current history, fitted on all of it."""
     rows = history.select(*SERIES.keys, F.unix_date("date").alias("day"), "sales")
     return (rows.repartition(fit_parallelism(history.sparkSession), *SERIES.keys)
-            .groupBy(*SERIES.keys).applyInPandas(lambda series: best_model(series), MODELS_SCHEMA))
+            .groupBy(*SERIES.keys).applyInArrow(lambda series: best_model(series), MODELS_SCHEMA))
 
 
 def _total(values: Column) -> Column:
