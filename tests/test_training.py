@@ -86,6 +86,16 @@ def test_short_series_falls_back_to_mean():
     assert out["is_fallback"].all() and np.allclose(out["prediction"], 5.0)
 
 
+def test_dates_may_be_given_as_day_numbers():
+    days = np.arange(400)
+    rows = _frame(np.zeros((400, 9)), (80 + 0.1 * days) * (1 + 0.4 * np.sin(2 * np.pi * days / 7)), ["train"] * 370 + ["test"] * 30)
+    first = (dt.date(2024, 1, 1) - dt.date(1970, 1, 1)).days
+    by_date, by_number = (sm.fit_series(r, sm.BASELINE_MODELS) for r in (rows, rows.assign(date=first + days)))
+    assert not by_number["is_fallback"].any()
+    assert by_number["prediction"].tolist() == by_date["prediction"].tolist()
+    assert by_number["date"].tolist() == (first + np.tile(days[370:], 3)).tolist()
+
+
 def test_arima_is_near_the_brute_force_optimum():
     rng = np.random.default_rng(5)
     e, d = rng.normal(size=400), np.zeros(400)
